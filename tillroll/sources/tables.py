@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
@@ -16,6 +17,11 @@ from tillroll.functions.days import DayRange
 from tillroll.schemas import SOURCE_TABLES
 
 
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A DataFrame with no rows and the given schema, built inside the JVM."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One source table, stored as ``<source_dir>/<name>.parquet``, with its declared schema."""
     spec = SOURCE_TABLES[name]
@@ -37,8 +43,9 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
+        """Whether the table's folder exists; a listing on the driver, no job."""
         try:
-            self.spark.read.parquet(self.path(name)).schema
+            self.spark.read.schema("_probe string").parquet(self.path(name))
             return True
         except AnalysisException:
             return False
@@ -48,13 +55,13 @@ class Warehouse:
         try:
             return self.spark.read.schema(schema).parquet(self.path(name))
         except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+            return empty_frame(self.spark, schema)
 
     def ensure(self, name: str, schema: StructType, day_col: str | None = None) -> None:
         """Create an empty table unless one exists."""
         if self.exists(name):
             return
-        writer = self.spark.createDataFrame([], schema).write.mode("ignore")
+        writer = empty_frame(self.spark, schema).write.mode("ignore")
         if day_col:
             writer = writer.partitionBy(day_col)
         writer.parquet(self.path(name))
@@ -63,35 +70,60 @@ class Warehouse:
         """Replace a whole unpartitioned table with ``df``."""
         df.write.mode("overwrite").parquet(self.path(name))
 
+    def stored_files_by_day(self, name: str, day_col: str, days: DayRange) -> dict[dt.date, set[str]]:
+        """Data files of the table per stored day of ``days``, from the file listing alone."""
+        try:
+            files = self.spark.read.schema(f"{day_col} date").parquet(self.path(name)).inputFiles()
+        except AnalysisException:
+            return {}
+        marker = f"/{day_col}="
+        by_day: dict[dt.date, set[str]] = {}
+        for path in files:
+            if marker not in path:
+                continue
+            value = path.split(marker, 1)[1].split("/", 1)[0]
+            try:
+                day = dt.date.fromisoformat(value)
+            except ValueError:
+                continue
+            if days.first <= day <= days.last:
+                by_day.setdefault(day, set()).add(path)
+        return by_day
+
     def replace_days(self, df: DataFrame, name: str, day_col: str, days: DayRange | None) -> None:
         """Replace the days of ``days`` in a day-partitioned table with the rows of ``df``.
 
         Days present in ``df`` are swapped in by dynamic partition overwrite, so other days
-        are never touched. Stored days of the range that now have no rows are emptied.
-        ``days=None`` replaces just the days ``df`` holds.
+        are never touched. Stored days of the range that got no new rows are then emptied.
+        They are found from file listings before and after the write: a day whose files
+        are all older than the write got no rows. ``days=None`` replaces just the days
+        ``df`` holds.
         """
+        before = {} if days is None else self.stored_files_by_day(name, day_col, days)
         if days is not None:
             df = df.where(days.covers_day(day_col))
+        # Rebalancing on the day lets adaptive execution cut each day into files of the
+        # advisory size: no task writes a sliver of every day, and a big day is split.
         (
-            df.write.mode("overwrite")
+            df.hint("rebalance", day_col)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(day_col)
             .parquet(self.path(name))
         )
-        if days is None:
+        if not before:
             return
-        # Distinct days of one range: at most one small row per day reaches the driver.
-        stored = self.read(name, df.schema).where(days.covers_day(day_col))
-        present = {r[0] for r in stored.select(day_col).distinct().collect()}
-        filled = {r[0] for r in df.select(day_col).distinct().collect()}
+        old_files = set().union(*before.values())
+        after = self.stored_files_by_day(name, day_col, days)
         empty_schema = StructType([f for f in df.schema.fields if f.name != day_col])
-        for day in sorted(present - filled):
-            self.clear_day(name, day_col, day, empty_schema)
+        for day, files in sorted(after.items()):
+            if files <= old_files:
+                self.clear_day(name, day_col, day, empty_schema)
 
     def clear_day(self, name: str, day_col: str, day: dt.date, schema: StructType) -> None:
         """Empty one day of a partitioned table by overwriting it with no rows."""
         (
-            self.spark.createDataFrame([], schema)
+            empty_frame(self.spark, schema)
             .write.mode("overwrite")
             .parquet(f"{self.path(name)}/{day_col}={day.isoformat()}")
         )
