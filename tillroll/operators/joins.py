@@ -20,3 +20,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def with_null_safe_key(df: DataFrame, column: str, prefix: str = "_k") -> tuple[DataFrame, list[str]]:
+    """Add an exact join key for ``column`` under which NULL matches NULL.
+
+    Two columns (is-NULL flag, value or empty text) make an ordinary equi-join match NULL
+    with NULL while keeping it apart from every real value, so hash and broadcast joins
+    still apply.
+    """
+    flag, value = f"{prefix}_{column}_null", f"{prefix}_{column}_value"
+    keyed = df.withColumn(flag, F.col(column).isNull()).withColumn(value, F.coalesce(F.col(column).cast("string"), F.lit("")))
+    return keyed, [flag, value]
