@@ -13,6 +13,7 @@ from tillroll.operators.dedup import drop_copies
 from tillroll.operators.joins import bounded_broadcast
 from tillroll.operators.pricing import dated_priced_rows
 from tillroll.operators.ranking import best_per_group, count_below
+from tillroll.operators.sessions import session_starts
 from tillroll.session import new_run_dir
 from tillroll.sources.tables import Warehouse, read_source, read_sources
 
@@ -279,14 +280,11 @@ def visit_lines(transactions: DataFrame, gap: dt.timedelta = VISIT_GAP) -> DataF
     """Distinct sale lines of known customers, each tagged with its visit's start time.
 
     Per customer and store (a NULL store is a store of its own), a visit starts at the first
-    line and wherever a line comes more than ``gap`` after the previous one.
+    line and wherever a line comes more than ``gap`` after the previous one. Sessions are
+    found hour by hour (``session_starts``), so a very busy customer is never one task.
     """
     lines = drop_copies(transactions).where(F.col("customer_id").isNotNull() & F.col("created_at").isNotNull())
-    order = Window.partitionBy("customer_id", "store_id").orderBy("created_at")
-    prev = F.lag("created_at").over(order)
-    starts = F.when(prev.isNull() | (F.col("created_at") > prev + F.expr(f"INTERVAL {int(gap.total_seconds())} SECONDS")), F.col("created_at"))
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return lines.withColumn("_start", starts).withColumn("visit_start", F.max("_start").over(running)).drop("_start")
+    return session_starts(lines, ["customer_id", "store_id"], "created_at", gap, out="visit_start")
 
 
 def customer_visits(transactions: DataFrame, gap: dt.timedelta = VISIT_GAP) -> DataFrame:
