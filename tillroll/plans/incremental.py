@@ -52,9 +52,13 @@ class WatermarkStager:
         except AnalysisException:
             return None
 
-    def run(self, source: DataFrame, upper: dt.datetime) -> None:
-        """Stage rows arriving in ``(watermark, upper]`` and then commit ``upper``."""
-        low = self.committed()
+    def run(self, source: DataFrame, upper: dt.datetime, low: dt.datetime | None = None) -> None:
+        """Stage rows arriving in ``(low, upper]`` and then commit ``upper``.
+
+        ``low`` defaults to the last committed watermark; a caller running several runs in a
+        row passes the bound it committed last instead of reading the log again.
+        """
+        low = self.committed() if low is None else low
         arrived = F.col(self.arrival) <= F.lit(upper).cast("timestamp_ntz")
         if low is not None:
             arrived &= F.col(self.arrival) > F.lit(low).cast("timestamp_ntz")
@@ -91,7 +95,8 @@ def catch_up(stager: WatermarkStager, source: DataFrame, step: dt.timedelta) ->
     committed = stager.committed()
     for upper in run_bounds(first, last, step):
         if committed is None or upper > committed:
-            stager.run(source, upper)
+            stager.run(source, upper, committed)
+            committed = upper
 
 
 def staged_rows_per_day(stager: WatermarkStager) -> DataFrame:
