@@ -1,12 +1,12 @@
 """Sessions: runs of events per key with no gap longer than a limit.
 
 A plain window over each key would put all of a key's events into one sorted partition, and
-one customer may hold a large share of all sales. Here the events are first cut into time
-buckets (clock hours) per key. Inside a bucket a window finds session starts; what a
-bucket needs from the past is two numbers per (key, bucket) — its last event time and its
-last session start — which are carried forward over the few bucket rows of a key. So no
-partition holds more than one key's events of one hour, and a session may still run
-across any number of buckets.
+one customer may hold a large share of all sales. Here events are cut into clock-hour
+buckets per key and sorted only within a bucket. Each bucket learns the time of the key's
+previous event from a small per-bucket table, finds its session starts, and summarises
+each in-bucket run as a fragment. Fragments (a handful per key and hour) are then chained
+into sessions per key. No partition holds more than one key's events of one hour, and a
+session may still run across any number of buckets.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import with_null_safe_key
@@ -22,40 +22,51 @@ from tillroll.operators.joins import with_null_safe_key
 BUCKET = "_bucket"
 
 
-def session_starts(
-    events: DataFrame, keys: Sequence[str], ts: str, gap: dt.timedelta, out: str = "session_start"
+def session_fragments(
+    events: DataFrame, keys: Sequence[str], ts: str, gap: dt.timedelta, aggregates: Sequence[Column] = ()
 ) -> DataFrame:
-    """Add ``out``: the start time of the session each event belongs to.
+    """Session fragments per key, each tagged with the start of its session.
 
     Per key (NULL is a key value of its own), events sorted by ``ts`` start a new session at
     the first event and wherever an event comes more than ``gap`` after the previous one;
-    events with equal ``ts`` share a session.
+    events with equal ``ts`` share a session. The result has one row per in-bucket
+    fragment of a session, with its session's ``session_start``, the fragment's last
+    ``_fragment_end`` and ``events``, plus ``aggregates`` computed per fragment; callers
+    merge fragments per (keys, session_start).
     """
     keyed = events
     join_keys: list[str] = []
-    for k in keys:
-        keyed, parts = with_null_safe_key(keyed, k, prefix=f"_s{len(join_keys)}")
+    for i, k in enumerate(keys):
+        keyed, parts = with_null_safe_key(keyed, k, prefix=f"_s{i}")
         join_keys += parts
     keyed = keyed.withColumn(BUCKET, F.date_trunc("hour", F.col(ts)))
     gap_expr = F.expr(f"INTERVAL {int(gap.total_seconds())} SECONDS")
 
-    # Last event of each earlier bucket of the key, carried to the next bucket.
+    # The key's last event before each bucket: one row per (key, bucket), a lag per key.
     per_bucket = keyed.groupBy(*join_keys, BUCKET).agg(F.max(ts).alias("_last_ts"))
     by_bucket = Window.partitionBy(*join_keys).orderBy(BUCKET)
-    per_bucket = per_bucket.withColumn("_prev_bucket_ts", F.lag("_last_ts").over(by_bucket))
+    per_bucket = per_bucket.select(*join_keys, BUCKET, F.lag("_last_ts").over(by_bucket).alias("_before"))
 
     in_bucket = Window.partitionBy(*join_keys, BUCKET).orderBy(ts)
-    flagged = keyed.join(per_bucket.drop("_last_ts"), [*join_keys, BUCKET], "left")
-    prev = F.coalesce(F.lag(ts).over(in_bucket), F.col("_prev_bucket_ts"))
-    flagged = flagged.withColumn("_start", F.when(prev.isNull() | (F.col(ts) > prev + gap_expr), F.col(ts)))
+    rows = keyed.join(per_bucket, [*join_keys, BUCKET], "left")
+    prev = F.lag(ts).over(in_bucket)
+    new_here = prev.isNotNull() & (F.col(ts) > prev + gap_expr)
+    first_in_bucket = prev.isNull()
+    continues = first_in_bucket & F.col("_before").isNotNull() & (F.col(ts) <= F.col("_before") + gap_expr)
+    rows = rows.withColumn("_cut", (new_here | (first_in_bucket & ~continues)).cast("int"))
+    rows = rows.withColumn("_continues", continues)
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flagged = flagged.withColumn("_open", F.max("_start").over(running))
-
-    # Sessions still open when a bucket begins started in an earlier bucket.
-    starts = flagged.groupBy(*join_keys, BUCKET).agg(F.max("_start").alias("_bucket_start"))
-    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
-    starts = starts.withColumn("_carried", F.max("_bucket_start").over(earlier)).drop("_bucket_start")
-    out_df = flagged.join(starts, [*join_keys, BUCKET], "left").withColumn(
-        out, F.coalesce(F.col("_open"), F.col("_carried"))
+    rows = rows.withColumn("_fragment", F.sum("_cut").over(running))
+
+    fragments = rows.groupBy(*keys, *join_keys, BUCKET, "_fragment").agg(
+        F.min(ts).alias("_from"),
+        F.max(ts).alias("_to"),
+        F.count(F.lit(1)).alias("events"),
+        F.max(F.col("_continues")).alias("_joins_previous"),
+        *aggregates,
     )
-    return out_df.drop(*join_keys, BUCKET, "_prev_bucket_ts", "_start", "_open", "_carried")
+    # Chain fragments: a fragment that continues the previous one keeps its session start.
+    by_start = Window.partitionBy(*join_keys).orderBy("_from").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opening = F.when(~F.col("_joins_previous"), F.col("_from"))
+    chained = fragments.withColumn("session_start", F.max(opening).over(by_start))
+    return chained.drop(*join_keys, BUCKET, "_fragment", "_from", "_joins_previous").withColumnRenamed("_to", "_fragment_end")

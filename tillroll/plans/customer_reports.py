@@ -13,8 +13,8 @@ from tillroll.operators.dedup import drop_copies
 from tillroll.operators.joins import bounded_broadcast
 from tillroll.operators.pricing import dated_priced_rows
 from tillroll.operators.ranking import best_per_group, count_below
-from tillroll.operators.sessions import session_starts
-from tillroll.session import new_run_dir
+from tillroll.operators.sessions import session_fragments
+from tillroll.session import new_run_dir, shared_root
 from tillroll.sources.tables import Warehouse, read_source, read_sources
 
 INACTIVE_AFTER_DAYS = 14
@@ -276,24 +276,31 @@ def run_inactive_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return inactive_customers(tx, products, customers)
 
 
-def visit_lines(transactions: DataFrame, gap: dt.timedelta = VISIT_GAP) -> DataFrame:
-    """Distinct sale lines of known customers, each tagged with its visit's start time.
+def visits(transactions: DataFrame, gap: dt.timedelta = VISIT_GAP) -> DataFrame:
+    """One row per shopping visit with its ``basket`` of distinct products.
 
-    Per customer and store (a NULL store is a store of its own), a visit starts at the first
-    line and wherever a line comes more than ``gap`` after the previous one. Sessions are
-    found hour by hour (``session_starts``), so a very busy customer is never one task.
+    Distinct sale lines of known customers, per customer and store (a NULL store is a store
+    of its own): a visit starts at the first line and wherever a line comes more than
+    ``gap`` after the previous one. Sessions are found hour by hour and chained
+    (``session_fragments``), so a very busy customer is never one task; a basket is bounded
+    by the catalogue.
     """
     lines = drop_copies(transactions).where(F.col("customer_id").isNotNull() & F.col("created_at").isNotNull())
-    return session_starts(lines, ["customer_id", "store_id"], "created_at", gap, out="visit_start")
+    fragments = session_fragments(
+        lines, ["customer_id", "store_id"], "created_at", gap, [F.collect_set("product_id").alias("_products")]
+    )
+    return fragments.groupBy("customer_id", "store_id", F.col("session_start").alias("visit_start")).agg(
+        F.max("_fragment_end").alias("visit_end"),
+        F.sum("events").alias("lines"),
+        F.array_distinct(F.flatten(F.collect_list("_products"))).alias("basket"),
+    )
 
 
 def customer_visits(transactions: DataFrame, gap: dt.timedelta = VISIT_GAP) -> DataFrame:
     """One row per shopping visit: its start and end, lines and distinct products."""
-    return visit_lines(transactions, gap).groupBy("customer_id", "store_id", "visit_start").agg(
-        F.max("created_at").alias("visit_end"),
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("product_id").alias("products"),
-    ).select("customer_id", "store_id", "visit_start", "visit_end", "lines", "products")
+    return visits(transactions, gap).select(
+        "customer_id", "store_id", "visit_start", "visit_end", "lines", F.size("basket").cast("bigint").alias("products")
+    )
 
 
 def run_customer_visits(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -307,17 +314,15 @@ def product_pairs_in_visits(
 
     Products found in fewer than ``min_visits`` baskets cannot be part of such a pair, so
     they are pruned before pairs are formed (the a-priori rule); pairs are then formed only
-    inside each pruned basket, never across baskets.
+    inside each pruned basket, never across baskets. The baskets are checkpointed because
+    four steps read them.
     """
     # One text key per visit; JSON keeps a NULL store apart from any store id.
     visit = F.to_json(F.struct("customer_id", "store_id", "visit_start"))
-    items = (
-        visit_lines(transactions, gap)
-        .where(F.col("product_id").isNotNull())
-        .select(visit.alias("visit"), "product_id")
-        .distinct()
-    )
-    baskets = items.select("visit").distinct().count()
+    shared_root(transactions.sparkSession)
+    baskets = visits(transactions, gap).where(F.size("basket") > 0).select(visit.alias("visit"), "basket").checkpoint()
+    basket_count = baskets.count()
+    items = baskets.select("visit", F.explode("basket").alias("product_id"))
     item_visits = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("item_visits"))
     frequent = item_visits.where(F.col("item_visits") >= min_visits).select("product_id")
     kept = items.join(bounded_broadcast(frequent), "product_id", "left_semi")
@@ -330,7 +335,7 @@ def product_pairs_in_visits(
         "product_a",
         "product_b",
         "visits",
-        (F.col("visits") / F.lit(baskets)).alias("support"),
+        (F.col("visits") / F.lit(basket_count)).alias("support"),
         (F.col("visits") / F.col("item_visits")).alias("confidence_a_to_b"),
     )
 

@@ -102,11 +102,13 @@ class Warehouse:
         before = {} if days is None else self.stored_files_by_day(name, day_col, days)
         if days is not None:
             df = df.where(days.covers_day(day_col))
-        # Rebalancing on the day lets adaptive execution cut each day into files of the
-        # advisory size: no task writes a sliver of every day, and a big day is split.
+        # Over several days, rebalancing on the day lets adaptive execution cut each day
+        # into files of the advisory size, so no task writes a sliver of every day. A single
+        # day needs no extra shuffle: every task already writes one file.
+        if days is None or len(days) > 1:
+            df = df.hint("rebalance", day_col)
         (
-            df.hint("rebalance", day_col)
-            .write.mode("overwrite")
+            df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(day_col)
             .parquet(self.path(name))
