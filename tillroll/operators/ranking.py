@@ -36,7 +36,8 @@ def count_below(df: DataFrame, value: str, out: str, buckets: int = 64) -> DataF
     bucket adds the count below within it. Equal values always share a bucket, so the
     result is exact whatever the quantile error.
     """
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n")).where(F.col(value).isNotNull())
+    # Materialised once: the quantiles, the bucket totals and the ranks all read it.
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n")).where(F.col(value).isNotNull()).checkpoint()
     probs = [i / buckets for i in range(1, buckets)]
     bounds = sorted(set(counts.approxQuantile(value, probs, 0.001)))
     bucket = F.lit(0)

@@ -182,10 +182,17 @@ def rfm_scores(transactions: DataFrame, products: DataFrame, levels: int = RFM_L
     A score is ``1 + floor(levels * share of customers strictly worse)``, so equal values
     get equal scores. The shares come from exact distributed ranks (``count_below``).
     """
-    per_customer = _buyer_rows(transactions, products).groupBy("customer_id").agg(
-        F.max("created_date").alias("last_date"),
-        F.count(F.lit(1)).alias("frequency"),
-        sum_double_or_zero("total_amount").alias("monetary"),
+    shared_root(transactions.sparkSession)
+    # Materialised once: three ranks and the totals below all read it.
+    per_customer = (
+        _buyer_rows(transactions, products)
+        .groupBy("customer_id")
+        .agg(
+            F.max("created_date").alias("last_date"),
+            F.count(F.lit(1)).alias("frequency"),
+            sum_double_or_zero("total_amount").alias("monetary"),
+        )
+        .checkpoint()
     )
     latest = per_customer.agg(F.max("last_date")).first()[0]
     total = per_customer.count()
