@@ -32,6 +32,10 @@ def read_sources(spark: SparkSession, source_dir: str, *names: str) -> list[Data
     return [read_source(spark, source_dir, name) for name in names]
 
 
+# Ranges up to this many days list their own day folders instead of the whole table.
+SHORT_RANGE_DAYS = 62
+
+
 class Warehouse:
     """Parquet tables below one root folder: staging, dimensions, fact and marts."""
 
@@ -70,15 +74,24 @@ class Warehouse:
         """Replace a whole unpartitioned table with ``df``."""
         df.write.mode("overwrite").parquet(self.path(name))
 
-    def stored_files_by_day(self, name: str, day_col: str, days: DayRange) -> dict[dt.date, set[str]]:
-        """Data files of the table per stored day of ``days``, from the file listing alone."""
+    def _listed_files(self, path: str) -> list[str]:
         try:
-            files = self.spark.read.schema(f"{day_col} date").parquet(self.path(name)).inputFiles()
+            return self.spark.read.schema("_probe string").parquet(path).inputFiles()
         except AnalysisException:
-            return {}
+            return []
+
+    def stored_files_by_day(self, name: str, day_col: str, days: DayRange) -> dict[dt.date, set[str]]:
+        """Data files of the table per stored day of ``days``, from file listings alone.
+
+        A short range lists just its own day folders; a long one lists the table once.
+        """
+        root = self.path(name)
+        if len(days) <= SHORT_RANGE_DAYS:
+            listed = {day: self._listed_files(f"{root}/{day_col}={day.isoformat()}") for day in days.days()}
+            return {day: set(files) for day, files in listed.items() if files}
         marker = f"/{day_col}="
         by_day: dict[dt.date, set[str]] = {}
-        for path in files:
+        for path in self._listed_files(root):
             if marker not in path:
                 continue
             value = path.split(marker, 1)[1].split("/", 1)[0]
