@@ -65,7 +65,7 @@ def daily_run(spark: SparkSession, sources: dict[str, DataFrame], warehouse: War
     """Ingest the target day, then transform it: the whole daily run."""
     days = DayRange.of(day)
     pipeline.ingest(spark, sources, warehouse, days)
-    pipeline.transform(spark, pipeline.read_staged(warehouse), warehouse, days)
+    pipeline.transform(spark, pipeline.read_staged(warehouse, days), warehouse, days)
 
 
 def stored_tables(warehouse: Warehouse, day: dt.date) -> dict[str, DataFrame]:
