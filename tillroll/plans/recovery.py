@@ -8,6 +8,7 @@ must leave exactly the tables of one uninterrupted run, with no cleanup in betwe
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,22 +43,27 @@ class InterruptingWarehouse(Warehouse):
     def __init__(self, spark: SparkSession, root: str, writes: int):
         super().__init__(spark, root)
         self.remaining = writes
+        self._lock = threading.Lock()
 
     def _torn(self, df: DataFrame) -> DataFrame:
         return df.where(F.pmod(F.xxhash64(*df.columns), F.lit(2)) == 0)
 
+    def _may_write(self) -> bool:
+        # Writes may run from parallel threads; each takes one unit of the budget.
+        with self._lock:
+            self.remaining -= 1
+            return self.remaining >= 0
+
     def replace_table(self, df: DataFrame, name: str) -> None:
-        if self.remaining <= 0:
+        if not self._may_write():
             super().replace_table(self._torn(df), name)
             raise RunInterrupted(name)
-        self.remaining -= 1
         super().replace_table(df, name)
 
     def replace_days(self, df: DataFrame, name: str, day_col: str, days: DayRange | None) -> None:
-        if self.remaining <= 0:
+        if not self._may_write():
             super().replace_days(self._torn(df), name, day_col, days)
             raise RunInterrupted(name)
-        self.remaining -= 1
         super().replace_days(df, name, day_col, days)
 
 
