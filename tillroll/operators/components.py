@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from tillroll.session import shared_root
 
-# Rounds needed grow with the longest chain of links; this only guards against a bug.
-MAX_ROUNDS = 200
-
 
 def key_components(memberships: DataFrame, record: str = "record", key: str = "key") -> DataFrame:
     """``(record, component)`` for every record of ``memberships`` (rows of record and key).
@@ -33,7 +30,9 @@ def key_components(memberships: DataFrame, record: str = "record", key: str = "k
     edges = memberships.select(F.col(record).alias("r"), F.col(key).alias("k")).where(F.col("k").isNotNull()).distinct()
     edges = edges.checkpoint()
     labels = memberships.select(F.col(record).alias("r")).distinct().withColumn("label", F.col("r")).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    # Labels only ever decrease and are drawn from a finite set, so the loop ends; the
+    # number of rounds follows the longest chain of links.
+    while True:
         key_labels = edges.join(labels, "r").groupBy("k").agg(F.min("label").alias("klabel"))
         offered = edges.join(key_labels, "k").groupBy("r").agg(F.min("klabel").alias("offer"))
         updated = (
@@ -45,4 +44,3 @@ def key_components(memberships: DataFrame, record: str = "record", key: str = "k
         labels = updated.select("r", "label")
         if changed == 0:
             return labels.select(F.col("r").alias(record), F.col("label").alias("component"))
-    raise RuntimeError("connected components did not settle")
