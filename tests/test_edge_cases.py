@@ -13,12 +13,14 @@ from tillroll.plans.loads import insert_products_if_absent
 from tillroll.schemas import CUSTOMERS, EMPLOYEES, FACT_SCHEMA, PRODUCTS, STORES, TRANSACTIONS
 from tillroll.sources.csv_landing import land_csv, read_landed_csv
 from tillroll.sources.keyed_table import KeyedTable
-from tillroll.sources.tables import Warehouse
+from tillroll.plans.recovery import restart_drill
+from tillroll.sources.tables import Warehouse, read_sources
 
 DAY = dt.date(2025, 7, 21)
 T0 = dt.datetime(2025, 7, 21)
 # Ids below are made up for the test; the UUID-shaped ones are not real records.
 UUID_A = "0b6f2a4e-1c3d-4e5f-8a9b-0c1d2e3f4a5b"
+SOURCES = ("stores", "employees", "products", "customers", "retail_transactions")
 
 
 def tx_row(tid, customer, product, store, quantity, created_at, employee=None, method="Cash", inserted_at=None):
@@ -174,3 +176,13 @@ def test_csv_landing_fails_on_malformed_lines(spark, scratch):
         f.write("T1,C1,P1,E1,S1,not-a-number,Cash,2025-07-21 00:00:00.000000,2025-07-21 00:00:00.000000\n")
     with pytest.raises(Exception):
         read_landed_csv(spark, path, TRANSACTIONS.schema).collect()
+
+
+@pytest.mark.parametrize("stop_after", [0, 6, 12])
+def test_restarted_run_ends_like_a_clean_run(spark, data_root, scratch, stop_after):
+    # 2025-07-21 is the day the catalogue is staged, so the fact and marts have rows.
+    sources = {name: df for name, df in zip(SOURCES, read_sources(spark, f"{data_root}/odd", *SOURCES))}
+    result = restart_drill(spark, sources, scratch, DAY, stop_after)
+    rows_by_table = {r.table_name: (r.stored_rows, r.matches_clean_run) for r in result.collect()}
+    assert all(match for _, match in rows_by_table.values())
+    assert rows_by_table["fact_transactions"][0] > 0 and rows_by_table["mart_store_sales"][0] > 0
