@@ -33,6 +33,12 @@ def midnight(day: dt.date) -> Column:
     return F.lit(day).cast("timestamp_ntz")
 
 
+def wall_time(moment: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal for a naive ``datetime``, read as wall time whatever the
+    session or process time zone (built from text, never through a zoned timestamp)."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def day_of(ts: Column | str) -> Column:
     """Calendar day of a wall-time timestamp."""
     return F.to_date(ts)

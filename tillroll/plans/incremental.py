@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampNTZType
 from pyspark.errors import AnalysisException
 
-from tillroll.functions.days import day_of
+from tillroll.functions.days import day_of, wall_time
 from tillroll.schemas import STAGING_DAY, TRANSACTIONS, staging_schema
 from tillroll.session import new_run_dir
 from tillroll.sources.tables import read_source
@@ -59,9 +59,9 @@ class WatermarkStager:
         row passes the bound it committed last instead of reading the log again.
         """
         low = self.committed() if low is None else low
-        arrived = F.col(self.arrival) <= F.lit(upper).cast("timestamp_ntz")
+        arrived = F.col(self.arrival) <= wall_time(upper)
         if low is not None:
-            arrived &= F.col(self.arrival) > F.lit(low).cast("timestamp_ntz")
+            arrived &= F.col(self.arrival) > wall_time(low)
         rows = source.where(arrived).withColumn(STAGING_DAY, day_of(self.event_time))
         folder = f"{self.staging_path}/{RUN_COLUMN}={upper.strftime('%Y%m%dT%H%M%S')}"
         rows.write.mode("overwrite").partitionBy(STAGING_DAY).parquet(folder)
