@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.days import DayRange
 from tillroll.plans import models, pipeline, quality
-from tillroll.plans.loads import insert_products_if_absent
+from tillroll.plans.loads import insert_products_if_absent, seed_if_below
 from tillroll.schemas import CUSTOMERS, EMPLOYEES, FACT_SCHEMA, PRODUCTS, STORES, TRANSACTIONS
 from tillroll.sources.csv_landing import land_csv, read_landed_csv
 from tillroll.sources.keyed_table import KeyedTable
@@ -186,3 +186,25 @@ def test_restarted_run_ends_like_a_clean_run(spark, data_root, scratch, stop_aft
     rows_by_table = {r.table_name: (r.stored_rows, r.matches_clean_run) for r in result.collect()}
     assert all(match for _, match in rows_by_table.values())
     assert rows_by_table["fact_transactions"][0] > 0 and rows_by_table["mart_store_sales"][0] > 0
+
+
+def test_append_mode_stores_a_rerun_twice(spark, edge, scratch):
+    sources = dict(edge)
+    sources["employees"] = spark.createDataFrame([], EMPLOYEES.schema)
+    day = DayRange.of(DAY)
+    replaced = Warehouse(spark, f"{scratch}/replace")
+    appended = Warehouse(spark, f"{scratch}/append", mode="append")
+    for warehouse in (replaced, appended):
+        for _ in range(2):
+            pipeline.ingest(spark, sources, warehouse, day)
+    assert pipeline.read_staged(replaced)["retail_transactions"].count() == 6
+    assert pipeline.read_staged(appended)["retail_transactions"].count() == 12
+
+
+def test_seed_loads_only_below_threshold(spark, scratch):
+    stores = KeyedTable(spark, f"{scratch}/stores", STORES.schema, "store_id", buckets=4)
+    first = spark.createDataFrame([("S1", "North", T0)], STORES.schema)
+    assert seed_if_below(stores, first, 1)
+    second = spark.createDataFrame([("S2", "South", T0)], STORES.schema)
+    assert not seed_if_below(stores, second, 1)
+    assert rows(stores.read(), "store_id") == [("S1",)]

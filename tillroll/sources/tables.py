@@ -37,11 +37,19 @@ SHORT_RANGE_DAYS = 62
 
 
 class Warehouse:
-    """Parquet tables below one root folder: staging, dimensions, fact and marts."""
+    """Parquet tables below one root folder: staging, dimensions, fact and marts.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``mode="replace"`` (the default) makes every day write replace that day, so re-running a
+    day changes nothing. ``mode="append"`` adds the rows to the day instead, as a pipeline
+    that only ever appends would; re-running a day then stores its rows twice.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, mode: str = "replace"):
+        if mode not in ("replace", "append"):
+            raise ValueError(f"unknown write mode {mode!r}")
         self.spark = spark
         self.root = root.rstrip("/")
+        self.mode = mode
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -110,8 +118,12 @@ class Warehouse:
         are never touched. Stored days of the range that got no new rows are then emptied.
         They are found from file listings before and after the write: a day whose files
         are all older than the write got no rows. ``days=None`` replaces just the days
-        ``df`` holds.
+        ``df`` holds. In append mode the rows are added to their days instead.
         """
+        if self.mode == "append":
+            df = df if days is None else df.where(days.covers_day(day_col))
+            df.write.mode("append").partitionBy(day_col).parquet(self.path(name))
+            return
         before = {} if days is None else self.stored_files_by_day(name, day_col, days)
         if days is not None:
             df = df.where(days.covers_day(day_col))
