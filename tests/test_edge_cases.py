@@ -12,6 +12,7 @@ from tillroll.plans import models, pipeline, quality
 from tillroll.plans.loads import insert_products_if_absent, seed_if_below
 from tillroll.schemas import CUSTOMERS, EMPLOYEES, FACT_SCHEMA, PRODUCTS, STORES, TRANSACTIONS
 from tillroll.sources.csv_landing import land_csv, read_landed_csv
+from tillroll.sources.jdbc import write_table
 from tillroll.sources.keyed_table import KeyedTable
 from tillroll.plans.recovery import restart_drill
 from tillroll.sources.tables import Warehouse, read_sources
@@ -208,3 +209,17 @@ def test_seed_loads_only_below_threshold(spark, scratch):
     second = spark.createDataFrame([("S2", "South", T0)], STORES.schema)
     assert not seed_if_below(stores, second, 1)
     assert rows(stores.read(), "store_id") == [("S1",)]
+
+
+def test_ingest_straight_from_a_database(spark, edge, scratch):
+    url = f"jdbc:derby:memory:edge_{os.getpid()};create=true"
+    sources = dict(edge)
+    sources["employees"] = spark.createDataFrame([], EMPLOYEES.schema)
+    for name, df in sources.items():
+        write_table(df, url, name.upper(), mode="overwrite")
+    day = DayRange.of(DAY)
+    warehouse = Warehouse(spark, scratch)
+    db = pipeline.database_sources(spark, url, day, {name: name.upper() for name in sources}, splits=4)
+    pipeline.ingest(spark, db, warehouse, day)
+    staged = pipeline.read_staged(warehouse)
+    assert staged["retail_transactions"].count() == 6 and staged["stores"].count() == 2
