@@ -22,14 +22,3 @@ def latest_versions(df: DataFrame, key: str, order: Sequence[Column]) -> DataFra
     """
     rest = [F.col(c).asc_nulls_last() for c in df.columns if c != key]
     return best_per_group(drop_copies(df), [key], [*order, *rest])
-
-
-def copies_and_versions(df: DataFrame, key: str) -> DataFrame:
-    """Each distinct row with ``copies`` (how often it occurs) and ``versions`` (distinct rows of its key).
-
-    The first aggregation collapses copies where they are read; the key count then runs
-    over distinct rows only.
-    """
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
-    per_key = distinct_rows.groupBy(key).agg(F.count(F.lit(1)).alias("versions"))
-    return distinct_rows.join(per_key, distinct_rows[key].eqNullSafe(per_key[key]), "inner").drop(per_key[key])

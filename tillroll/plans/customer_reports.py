@@ -73,9 +73,6 @@ def run_customer_identity_clusters(spark: SparkSession, source_dir: str) -> Data
     return customer_identity_clusters(read_source(spark, source_dir, "customers"))
 
 
-DIM_CUSTOMERS_CLEANED_COLUMNS = ("customer_id", "customer_name", "email", "created_at")
-
-
 def dim_customers_cleaned(customers: DataFrame) -> DataFrame:
     """One row per customer id: the latest row, with a tidy name and a folded address."""
     latest = best_per_group(
