@@ -18,8 +18,8 @@ def data_root() -> str:
 def spark():
     session = build_session("local[8]", shuffle_partitions=8, app_name="tillroll-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tillroll-tests-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-tests-"))
     yield session
     session.stop()
 

@@ -31,19 +31,18 @@ def shared_root(spark: SparkSession) -> str:
 
     Job output, checkpoints and lineage cuts all live below it, so that any executor can
     read what another wrote. Only a local-mode session without the setting gets a folder of
-    its own, and the setting is then recorded on the session.
+    its own, which then also becomes the context's checkpoint folder.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = sc.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="tillroll-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
