@@ -34,12 +34,15 @@ def validity_intervals(df: DataFrame, key: str, value: str, ts: str, tie_order:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
-def as_of_lookup(events: DataFrame, versions: DataFrame, key: str, ts: str, value: str, alias: str) -> DataFrame:
+def as_of_lookup(
+    events: DataFrame, versions: DataFrame, key: str, ts: str, value: str, alias: str, probe: DataFrame | None = None
+) -> DataFrame:
     """Attach to each event the ``value`` of the version of its key in force at ``ts``.
 
     A version is in force on ``[valid_from, valid_to)``, the last one open-ended. Events
     before every version of their key, or whose key has none, get NULL. Versions never
-    overlap, so each event keeps exactly one row.
+    overlap, so each event keeps exactly one row. ``probe`` is the table the versions came
+    from, which bounds their number for the broadcast check.
     """
     v = versions.select(
         F.col(key).alias("_k"), F.col(value).alias(alias), F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to")
@@ -49,4 +52,4 @@ def as_of_lookup(events: DataFrame, versions: DataFrame, key: str, ts: str, valu
         & (F.col(ts) >= F.col("_from"))
         & (F.col("_to").isNull() | (F.col(ts) < F.col("_to")))
     )
-    return events.join(bounded_broadcast(v), cond, "left").drop("_k", "_from", "_to")
+    return events.join(bounded_broadcast(v, probe=probe), cond, "left").drop("_k", "_from", "_to")

@@ -114,7 +114,7 @@ def customer_lifetime_summary(transactions: DataFrame, products: DataFrame, cust
         F.count_distinct("store_id").alias("stores"),
     )
     registered = customers.select("customer_id").distinct().withColumn("known_customer", F.lit(True))
-    return summary.join(bounded_broadcast(registered), "customer_id", "left").withColumn(
+    return summary.join(bounded_broadcast(registered, probe=customers), "customer_id", "left").withColumn(
         "known_customer", F.coalesce("known_customer", F.lit(False))
     )
 

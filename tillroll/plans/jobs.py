@@ -82,7 +82,7 @@ def _mart(
         return warehouse.read(name, schema)
     fact = models.fact_transactions(staged["retail_transactions"], staged["products"], days)
     if name == "mart_customer_avg_purchase":
-        frame = models.mart_customer_avg_purchase(fact, models.dim_customers(staged["customers"]))
+        frame = models.mart_customer_avg_purchase(fact, models.dim_customers(staged["customers"]), staged["customers"])
     elif name == "mart_store_top_product":
         frame = models.mart_store_top_product(fact, models.dim_products(staged["products"]))
     else:

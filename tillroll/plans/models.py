@@ -76,12 +76,18 @@ def mart_store_avg_transaction(totals: DataFrame, dim_stores_df: DataFrame) -> D
     return _named_by_store(totals, dim_stores_df, mean)
 
 
-def mart_customer_avg_purchase(fact: DataFrame, dim_customers_df: DataFrame) -> DataFrame:
-    """Mean amount per customer and day across stores; guests form one group per day."""
+def mart_customer_avg_purchase(
+    fact: DataFrame, dim_customers_df: DataFrame, customers: DataFrame | None = None
+) -> DataFrame:
+    """Mean amount per customer and day across stores; guests form one group per day.
+
+    ``customers``, when the dimension is computed rather than stored, bounds its size for
+    the broadcast check without computing it twice.
+    """
     per_customer = fact.groupBy("customer_id", F.col("created_date").alias("date")).agg(
         exact_mean("total_amount").alias("avg_purchase")
     )
-    named = per_customer.join(bounded_broadcast(dim_customers_df), "customer_id", "left")
+    named = per_customer.join(bounded_broadcast(dim_customers_df, probe=customers), "customer_id", "left")
     return named.select("customer_id", "customer_name", "date", "avg_purchase")
 
 

@@ -111,7 +111,9 @@ def fact_double_count_report(transactions: DataFrame, products: DataFrame) -> Da
     report needs no fact rows at all.
     """
     staged = products.groupBy("product_id").agg(F.count(F.lit(1)).alias("staged_rows"))
-    matched = transactions.where(F.col("created_at").isNotNull()).join(bounded_broadcast(staged), "product_id", "inner")
+    matched = transactions.where(F.col("created_at").isNotNull()).join(
+        bounded_broadcast(staged, probe=products), "product_id", "inner"
+    )
     out = matched.groupBy(day_of("created_at").alias("created_date")).agg(
         F.count(F.lit(1)).alias("matched_rows"),
         F.count(F.when(F.col("staged_rows") > 1, 1)).alias("affected_rows"),
@@ -162,8 +164,12 @@ def fact_price_asof(transactions: DataFrame, products: DataFrame) -> DataFrame:
     prices. Sales before the product's first price get a NULL price.
     """
     known = products.select("product_id").where(F.col("product_id").isNotNull()).distinct()
-    sales = transactions.where(F.col("created_at").isNotNull()).join(bounded_broadcast(known), "product_id", "left_semi")
-    priced = as_of_lookup(sales, product_price_history(products), "product_id", "created_at", "price", "unit_price")
+    sales = transactions.where(F.col("created_at").isNotNull()).join(
+        bounded_broadcast(known, probe=products), "product_id", "left_semi"
+    )
+    priced = as_of_lookup(
+        sales, product_price_history(products), "product_id", "created_at", "price", "unit_price", probe=products
+    )
     return priced.select(
         "transaction_id",
         "customer_id",

@@ -301,7 +301,7 @@ def employee_store_mismatch(transactions: DataFrame, employees: DataFrame) -> Da
     """
     homes = employees.groupBy("employee_id").agg(F.collect_set("store_id").alias("homes"))
     rows = transactions.where(F.col("store_id").isNotNull() & F.col("created_at").isNotNull())
-    joined = rows.join(bounded_broadcast(homes), "employee_id", "left")
+    joined = rows.join(bounded_broadcast(homes, probe=employees), "employee_id", "left")
     known = F.col("homes").isNotNull()
     cross = known & (F.size("homes") > 0) & ~F.array_contains("homes", F.col("store_id"))
     return joined.groupBy("store_id", day_of("created_at").alias("date")).agg(
