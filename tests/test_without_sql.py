@@ -164,3 +164,19 @@ def test_segments_are_ordered_by_spend(spark, data_root):
     means = [r[1] for r in seg.groupBy("segment").agg({"monetary": "avg"}).orderBy("segment").collect()]
     assert len(means) == predictive.SEGMENTS and means == sorted(means)
     assert seg.where("segment IS NULL").count() == 0
+
+
+def test_merged_sketches_estimate_the_union(spark, data_root, duck):
+    (tx,) = read_sources(spark, f"{data_root}/sf0.01", "retail_transactions")
+    sketches = approximate.distinct_customer_sketches(tx)
+    merged = {r.store_id: r.approx_customers for r in approximate.merged_distinct_customers(sketches, ["store_id"]).collect()}
+    exact = dict(
+        duck(
+            "sf0.01",
+            "SELECT store_id, COUNT(DISTINCT customer_id) FROM retail_transactions "
+            "WHERE created_at IS NOT NULL GROUP BY store_id",
+        )
+    )
+    assert set(merged) == set(exact)
+    for store, distinct in exact.items():
+        assert abs(merged[store] - distinct) <= math.ceil(0.05 * distinct)

@@ -40,6 +40,15 @@ def distinct_customer_sketches(transactions: DataFrame) -> DataFrame:
     )
 
 
+def merged_distinct_customers(sketches: DataFrame, keys: list[str]) -> DataFrame:
+    """Approximate distinct buyers of coarser groups (for example per store over all days),
+    by merging the per-store-day sketches instead of re-reading the sales."""
+    return sketches.groupBy(*keys).agg(
+        F.sum("rows").alias("rows"),
+        F.hll_sketch_estimate(F.hll_union_agg("customers_sketch")).alias("approx_customers"),
+    )
+
+
 def approx_distinct_customers_per_store_day(transactions: DataFrame) -> DataFrame:
     """Approximate distinct buyers per store and day, from the sketches."""
     return distinct_customer_sketches(transactions).select(
