@@ -180,3 +180,20 @@ def test_merged_sketches_estimate_the_union(spark, data_root, duck):
     assert set(merged) == set(exact)
     for store, distinct in exact.items():
         assert abs(merged[store] - distinct) <= math.ceil(0.05 * distinct)
+
+
+def test_cluster_lifetime_adds_up_member_lifetimes(spark, data_root):
+    source_dir = f"{data_root}/odd"
+    tx, products, customers = read_sources(spark, source_dir, "retail_transactions", "products", "customers")
+    clusters = {r.customer_id: r.cluster_id for r in customer_reports.customer_identity_clusters(customers).collect()}
+    members = defaultdict(lambda: [0, 0.0, 0])
+    for r in customer_reports.customer_lifetime_summary(tx, products, customers).collect():
+        cluster = clusters.get(r.customer_id, r.customer_id)
+        members[cluster][0] += 1
+        members[cluster][1] += r.total_spent
+        members[cluster][2] += r.transactions
+    got = {r.cluster_id: r for r in customer_reports.cluster_lifetime_summary(tx, products, customers).collect()}
+    assert set(got) == set(members)
+    for cluster, (count, spent, rows) in members.items():
+        assert got[cluster].customers == count and got[cluster].transactions == rows
+        assert math.isclose(got[cluster].total_spent, spent, rel_tol=1e-9, abs_tol=1e-6)

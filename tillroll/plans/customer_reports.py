@@ -73,6 +73,53 @@ def run_customer_identity_clusters(spark: SparkSession, source_dir: str) -> Data
     return customer_identity_clusters(read_source(spark, source_dir, "customers"))
 
 
+def cluster_lifetime_summary(transactions: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Lifetime purchases per probable person: buying customer ids grouped by identity
+    cluster (a buyer missing from the registry is a cluster of its own).
+
+    Sales are first summed per customer id; only that one row per buyer meets the cluster
+    map, and a second aggregation adds the distinct stores from (customer, store) pairs.
+    """
+    clusters = customer_identity_clusters(customers).select("customer_id", "cluster_id")
+    buyers = _buyer_rows(transactions, products)
+    per_customer = buyers.groupBy("customer_id").agg(
+        F.min("created_at").alias("first_purchase_at"),
+        F.max("created_at").alias("last_purchase_at"),
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum("total_amount").alias("spent"),
+    )
+    cluster_of = F.coalesce(F.col("cluster_id"), F.col("customer_id")).alias("cluster_id")
+    totals = per_customer.join(clusters, "customer_id", "left").groupBy(cluster_of).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.min("first_purchase_at").alias("first_purchase_at"),
+        F.max("last_purchase_at").alias("last_purchase_at"),
+        F.sum("transactions").alias("transactions"),
+        F.coalesce(F.sum("spent").cast("double"), F.lit(0.0)).alias("total_spent"),
+    )
+    visited = (
+        buyers.where(F.col("store_id").isNotNull())
+        .select("customer_id", "store_id")
+        .distinct()
+        .join(clusters, "customer_id", "left")
+        .groupBy(cluster_of)
+        .agg(F.count_distinct("store_id").alias("stores"))
+    )
+    return totals.join(visited, "cluster_id", "left").select(
+        "cluster_id",
+        "customers",
+        "first_purchase_at",
+        "last_purchase_at",
+        "transactions",
+        "total_spent",
+        F.coalesce(F.col("stores"), F.lit(0)).alias("stores"),
+    )
+
+
+def run_cluster_lifetime_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    tx, products, customers = read_sources(spark, source_dir, "retail_transactions", "products", "customers")
+    return cluster_lifetime_summary(tx, products, customers)
+
+
 def dim_customers_cleaned(customers: DataFrame) -> DataFrame:
     """One row per customer id: the latest row, with a tidy name and a folded address."""
     latest = best_per_group(
