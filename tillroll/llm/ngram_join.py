@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.text import mix, read_table, shingles, utf8_rows
+from tillroll.llm.text import mix, read_table, shared_keys, shingles, utf8_rows
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import bounded_broadcast
 from tillroll.session import shared_root
@@ -103,27 +103,6 @@ def _leading(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
     return docs.mapInArrow(lead, "gram long, n long, place long, node long")
 
 
-def _shared_grams(leading: DataFrame) -> DataFrame:
-    """Only the rows whose n-gram occurs in another row too."""
-
-    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, before = None, None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            block = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks().to_batches()[0]
-            grams = block.column("gram").to_numpy()
-            same = grams[1:] == grams[:-1]
-            kept = np.concatenate([[before == grams[0]], same]) | np.concatenate([same, [False]])
-            yield block.slice(0, len(grams) - 1).filter(pa.array(kept[:-1]))
-            held, last = block.slice(len(grams) - 1), bool(kept[-1])
-            before = int(grams[-1]) if last else None
-        if held is not None and before is not None:
-            yield held
-
-    return leading.repartition("gram").sortWithinPartitions("gram").mapInArrow(shared, leading.schema)
-
-
 def _possible(a: str, b: str) -> str:
     """Whether two sets that share the n-gram at these places can still be similar enough."""
     most = f"1 + least({a}.n - {a}.place, {b}.n - {b}.place) - 1"
@@ -218,7 +197,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     scanned = _scan(docs).checkpoint()
     documents = scanned.where("counter is null").select("doc_id", "n", "node")
     firsts = documents.where("n > 0").groupBy("n", "node").agg(F.min("doc_id").alias("head"))
-    shared = _shared_grams(_leading(docs, _rarity(scanned))).checkpoint()
+    shared = shared_keys(_leading(docs, _rarity(scanned)), "gram").checkpoint()
 
     # The most typical text of a group is the one that shares most of its leading n-grams.
     typical = shared.groupBy("n", "node").agg((F.count("*") / (F.col("n") + 5)).alias("typical"))

@@ -63,6 +63,26 @@ def _power_table(base: int, size: int) -> np.ndarray:
     return powers(base, max(BLOCK_BYTES * 2, 1 << int(size).bit_length()))
 
 
+class RollingHash:
+    """Hashes of any stretches of some bytes, each from two places of one running sum."""
+
+    def __init__(self, data: np.ndarray, fold_case: bool = False):
+        values = (_FOLDED_VALUES if fold_case else _BYTE_VALUES)[data]
+        values *= _power_table(_BASE, len(data))[: len(data)]
+        self._sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(values, out=self._sums[1:])
+        self._scale = _power_table(_BASE_INVERSE, len(data))
+
+    def at(self, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+        return (self._sums[starts + sizes] - self._sums[starts]) * self._scale[starts]
+
+    def every(self, size: int) -> np.ndarray:
+        """Hash of every stretch of ``size`` bytes."""
+        found = self._sums[size:] - self._sums[:-size]
+        found *= self._scale[: len(found)]
+        return found
+
+
 def words(data: np.ndarray, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and hash of every word; ``fold_case`` hashes A-Z like a-z."""
     found = [_block_words(data[start:end], start, fold_case) for start, end in _blocks(data)]
@@ -87,10 +107,7 @@ def _block_words(data: np.ndarray, shift: int, fold_case: bool) -> tuple[np.ndar
     np.logical_not(_IS_SPACE[data], out=inside[1:-1].view(bool))
     edges = np.flatnonzero(np.diff(inside))
     starts, ends = edges[::2], edges[1::2]
-    sums = np.zeros(len(data) + 1, np.uint64)
-    values = (_FOLDED_VALUES if fold_case else _BYTE_VALUES)[data]
-    np.cumsum(values * _power_table(_BASE, len(data))[: len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(data))[starts])
+    hashes = mix(RollingHash(data, fold_case).at(starts, ends - starts))
     return starts + shift, ends + shift, hashes
 
 
@@ -115,6 +132,33 @@ def shingles(data: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(windows(words(data, fold_case=True)[2], size))
 
 
+def shared_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Only the rows of ``rows`` whose ``key``, a number, occurs in another row too.
+
+    Rows pass through in key order, so no key needs more memory than any other.
+    """
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, held_is_shared = None, False
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = batch.column(key).to_numpy()
+            same = keys[1:] == keys[:-1]
+            kept = np.concatenate([[False], same]) | np.concatenate([same, [False]])
+            if held is not None:
+                follows = held.column(key)[0].as_py() == keys[0]
+                kept[0] |= follows
+                if held_is_shared or follows:
+                    yield held
+            yield batch.slice(0, len(keys) - 1).filter(pa.array(kept[:-1]))
+            held, held_is_shared = batch.slice(len(keys) - 1), bool(kept[-1])
+        if held_is_shared:
+            yield held
+
+    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(shared, rows.schema)
+
+
 def character_grams(text: str, orders: tuple[int, ...], bits: int) -> Iterator[np.ndarray]:
     """Buckets (``bits`` bits) of all character n-grams of the lower-cased text, order by order.
 
