@@ -26,7 +26,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm.text import read_table
+from tillroll.llm.text import map_texts, read_table
 
 #: The pattern that splits a text before merging, published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -261,7 +261,7 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
             )
 
     schema = "doc_id long, n_tokens long, ids binary, decoded_sha256 string"
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(encode, schema)
+    return map_texts(docs.selectExpr("cast(doc_id as long) doc_id", "text"), encode, schema)
 
 
 def run_byte_bpe(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.text import SHINGLE_WORDS, keep_rows, read_table, windows, words
+from tillroll.llm.text import SHINGLE_WORDS, keep_rows, map_texts, read_table, windows, words
 
 CONTAINED_PERCENT = 80
 #: With 48 values, an item of which exactly 80 % is present is overlooked less than once in 10,000 times.
@@ -112,7 +112,7 @@ def find_items(docs: DataFrame, items: DataFrame, items_per_pass: int = ITEMS_PE
                 columns = zip(*rows, strict=True) if rows else [[]] * 4
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["doc_id", "item_id", "n_shared", "n_shingles"])
 
-        part = docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(search, "doc_id long, item_id long, n_shared long, n_shingles long")
+        part = map_texts(docs.selectExpr("cast(doc_id as long) doc_id", "text"), search, "doc_id long, item_id long, n_shared long, n_shingles long")
         found = part if found is None else found.unionByName(part)
     return found
 

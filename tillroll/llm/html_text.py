@@ -15,7 +15,7 @@ from html.parser import HTMLParser
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm.text import read_table
+from tillroll.llm.text import map_texts, read_table
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("head script style template noscript iframe object audio video canvas datalist".split())
@@ -202,7 +202,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
             texts = pa.array([page_text(html.as_py()) for html in batch.column("html")], pa.string())
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), texts], ["page_id", "text"])
 
-    return pages.selectExpr("cast(page_id as long) page_id", "html").mapInArrow(extract, "page_id long, text string")
+    return map_texts(pages.selectExpr("cast(page_id as long) page_id", "html"), extract, "page_id long, text string")
 
 
 def run_html_text(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.text import mix, read_table, shared_keys, shingles, utf8_rows
+from tillroll.llm.text import map_texts, mix, read_table, shared_keys, shingles, utf8_rows
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import bounded_broadcast
 from tillroll.session import shared_root
@@ -68,7 +68,7 @@ def _scan(docs: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_arrays([blank, pa.array(counts[seen]), blank, pa.array(seen)], names)
 
     names = ["doc_id", "n", "node", "counter"]
-    return docs.mapInArrow(scan, "doc_id long, n long, node long, counter long")
+    return map_texts(docs, scan, "doc_id long, n long, node long, counter long")
 
 
 def _rarity(scanned: DataFrame) -> np.ndarray:
@@ -100,7 +100,7 @@ def _leading(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in columns], names)
 
     names = ["gram", "n", "place", "node"]
-    return docs.mapInArrow(lead, "gram long, n long, place long, node long")
+    return map_texts(docs, lead, "gram long, n long, place long, node long")
 
 
 def _possible(a: str, b: str) -> str:
@@ -165,7 +165,7 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     left = sets.select(F.col("n").alias("an"), F.col("node").alias("a"), F.col("doc_id").alias("left"), F.col("grams").alias("left_grams"))
     right = sets.select(F.col("n").alias("bn"), F.col("node").alias("b"), F.col("doc_id").alias("right"), F.col("grams").alias("right_grams"))
     rows = pairs.join(left, ["an", "a"]).join(right, ["bn", "b"]).select("left", "right", "left_grams", "right_grams")
-    return rows.mapInArrow(check, "left long, right long")
+    return map_texts(rows, check, "left long, right long")
 
 
 def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -181,7 +181,7 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["n", "node", "doc_id", "grams"])
 
     texts = docs.join(bounded_broadcast(wanted.select("doc_id").distinct(), probe=wanted), "doc_id", "left_semi")
-    return texts.mapInArrow(load, "n long, node long, doc_id long, grams binary").dropDuplicates(["n", "node"])
+    return map_texts(texts, load, "n long, node long, doc_id long, grams binary").dropDuplicates(["n", "node"])
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:

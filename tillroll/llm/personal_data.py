@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.text import read_table
+from tillroll.llm.text import map_texts, read_table
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "address", "number", "secret")
@@ -173,7 +173,7 @@ def fit_classifier(docs: DataFrame) -> SpanClassifier:
         small = pa.list_(pa.int32())
         yield pa.RecordBatch.from_arrays([pa.array(said, small), pa.array(form, small), pa.array(sizes, pa.int64())], ["votes", "form", "n"])
 
-    counted = docs.select("text").mapInArrow(count, "votes array<int>, form array<int>, n long")
+    counted = map_texts(docs.select("text"), count, "votes array<int>, form array<int>, n long")
     rows = counted.groupBy("votes", "form").agg(F.sum("n").alias("n")).orderBy("votes", "form").collect()
     if not rows:
         return SpanClassifier({}, -1.0)
@@ -238,7 +238,7 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame
 
     schema = "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string"
     names = [field.split()[0] for field in schema.split(", ")]
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(find, schema)
+    return map_texts(docs.selectExpr("cast(doc_id as long) doc_id", "text"), find, schema)
 
 
 def mask(text: str, spans: list[Span]) -> str:
@@ -260,7 +260,7 @@ def mask_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame
             at = batch.schema.get_field_index("text")
             yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
 
-    masked = docs.mapInArrow(replace, docs.schema)
+    masked = map_texts(docs, replace, docs.schema)
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else masked
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.text import character_grams, read_table, utf8_rows, windows, words
+from tillroll.llm.text import character_grams, map_texts, read_table, utf8_rows, windows, words
 
 ORDERS = (3,)
 BUCKET_BITS = 16
@@ -58,7 +58,7 @@ def fit_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[0, seen]), pa.array(counts[1, seen])], ["bucket", "raw", "trusted"])
 
     marked = docs.select("doc_id", "text").join(trusted, "doc_id", "left").select("trusted", "text")
-    sums = marked.mapInArrow(count, "bucket long, raw long, trusted long").groupBy("bucket").agg(F.sum("raw"), F.sum("trusted")).collect()
+    sums = map_texts(marked, count, "bucket long, raw long, trusted long").groupBy("bucket").agg(F.sum("raw"), F.sum("trusted")).collect()
     counts = np.full((2, 1 << BUCKET_BITS), SMOOTHING)
     for bucket, *found in sums:
         counts[:, bucket] += found
@@ -130,7 +130,7 @@ def judge_quality(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
             scores = pa.array([trust_score(text.as_py() or "", shared.value) for text in texts], pa.float64())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, found.T.copy()), scores], names)
 
-    judged = docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(judge, schema)
+    judged = map_texts(docs.selectExpr("cast(doc_id as long) doc_id", "text"), judge, schema)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return judged.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= MIN_SCORE))
 

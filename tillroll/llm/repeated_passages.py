@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.text import BLOCK_BYTES, RollingHash, read_table, shared_keys, utf8_rows
+from tillroll.llm.text import BLOCK_BYTES, RollingHash, map_texts, read_table, shared_keys, utf8_rows
 from tillroll.operators.joins import bounded_broadcast
 from tillroll.session import shared_root
 
@@ -100,7 +100,7 @@ def _suspects(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(entry), *keys, pa.array(first, pa.int32()), pa.array(last, pa.int32())], names)
 
     names = ["entry", *_KEY, "first", "last"]
-    found = docs.mapInArrow(entries, "entry long, place long, text_hash long, first int, last int")
+    found = map_texts(docs, entries, "entry long, place long, text_hash long, first int, last int")
     return shared_keys(found, "entry").groupBy(*_KEY).agg(F.collect_list(F.struct("entry", "first", "last")).alias("suspects"))
 
 
@@ -151,9 +151,9 @@ def _repeats(docs: DataFrame, suspects: DataFrame) -> DataFrame:
 
     involved = bounded_broadcast(suspects.select(*_KEY))
     texts = docs.join(involved, _KEY, "left_semi").join(suspects, _KEY).select(*_KEY, "text", "suspects")
-    pieces = texts.mapInArrow(cut, "entry long, place long, text_hash long, first int, bytes binary")
+    pieces = map_texts(texts, cut, "entry long, place long, text_hash long, first int, bytes binary")
     ordered = pieces.repartition("entry").sortWithinPartitions(*_KEY, "first")
-    return ordered.mapInArrow(compare, "place long, text_hash long, start long, end long")
+    return map_texts(ordered, compare, "place long, text_hash long, start long, end long")
 
 
 def _joined(spans: list[dict]) -> list[tuple[int, int]]:
@@ -204,7 +204,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     whole = marked.where("not copy").join(changed, _KEY, "left_anti").selectExpr("doc_id", "n_bytes", "0L n_removed", "0L n_spans", "encode(text, 'UTF-8') kept")
     gone = marked.where("copy").selectExpr("doc_id", "n_bytes", "n_bytes n_removed", "1L n_spans", "X'' kept")
     cut = marked.where("not copy").join(changed, _KEY, "left_semi").join(spans, _KEY).select("doc_id", "n_bytes", "text", "spans")
-    return whole.unionByName(gone).unionByName(cut.mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
+    return whole.unionByName(gone).unionByName(map_texts(cut, remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 
 def run_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:

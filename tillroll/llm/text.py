@@ -6,8 +6,7 @@ from one running sum over the text, so no Python code runs per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHINGLE_WORDS = 5
 #: Texts are hashed in blocks of about this many bytes, cut at white space.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
+
+BATCH_ROWS = 2_000
+BATCH_ROWS_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -30,6 +32,17 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def map_texts(rows: DataFrame, function: Callable, schema) -> DataFrame:
+    """``rows.mapInArrow(function, schema)`` in batches that stay small when texts are long.
+
+    Sets the session's batch size to 2,000 rows, unless it was set before.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get(BATCH_ROWS_KEY, None) is None:
+        conf.set(BATCH_ROWS_KEY, str(BATCH_ROWS))
+    return rows.mapInArrow(function, schema)
+
+
 def utf8_rows(column: pa.Array) -> Iterator[np.ndarray]:
     """The bytes of every row, as views into the column; NULL has none."""
     wide = pa.types.is_large_string(column.type) or pa.types.is_large_binary(column.type)
@@ -51,16 +64,16 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
-def powers(base: int, size: int) -> np.ndarray:
-    """``base ** i`` modulo 2**64 for every i below ``size``."""
-    factors = np.full(size, base, np.uint64)
-    factors[0] = 1
-    return np.multiply.accumulate(factors)
+_POWERS: dict[int, np.ndarray] = {}
 
 
-def _power_table(base: int, size: int) -> np.ndarray:
-    return powers(base, max(BLOCK_BYTES * 2, 1 << int(size).bit_length()))
+def _powers(base: int, size: int) -> np.ndarray:
+    """``base ** i`` modulo 2**64 for every i below ``size`` at least."""
+    if len(_POWERS.get(base, ())) < size:
+        factors = np.full(max(BLOCK_BYTES * 2, 1 << int(size).bit_length()), base, np.uint64)
+        factors[0] = 1
+        _POWERS[base] = np.multiply.accumulate(factors)
+    return _POWERS[base]
 
 
 class RollingHash:
@@ -68,10 +81,10 @@ class RollingHash:
 
     def __init__(self, data: np.ndarray, fold_case: bool = False):
         values = (_FOLDED_VALUES if fold_case else _BYTE_VALUES)[data]
-        values *= _power_table(_BASE, len(data))[: len(data)]
+        values *= _powers(_BASE, len(data))[: len(data)]
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(values, out=self._sums[1:])
-        self._scale = _power_table(_BASE_INVERSE, len(data))
+        self._scale = _powers(_BASE_INVERSE, len(data) + 1)
 
     def at(self, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
         return (self._sums[starts + sizes] - self._sums[starts]) * self._scale[starts]
@@ -156,7 +169,7 @@ def shared_keys(rows: DataFrame, key: str) -> DataFrame:
         if held_is_shared:
             yield held
 
-    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(shared, rows.schema)
+    return map_texts(rows.repartition(key).sortWithinPartitions(key), shared, rows.schema)
 
 
 def character_grams(text: str, orders: tuple[int, ...], bits: int) -> Iterator[np.ndarray]:
@@ -183,4 +196,4 @@ def keep_rows(docs: DataFrame, kept) -> DataFrame:
         for batch in batches:
             yield batch.filter(pa.array(kept(batch), pa.bool_()))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return map_texts(docs, keep, docs.schema)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillroll.llm.files import create, fresh_name, one_task_each, open_ranged
-from tillroll.llm.text import read_table
+from tillroll.llm.text import map_texts, read_table
 from tillroll.session import new_run_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -92,7 +92,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         .sortWithinPartitions("doc_id", F.xxhash64("text"))
     )
     schema = "partition long, name string, id_bytes long, n_docs long, n_tokens long"
-    ordered.mapInArrow(write, schema).write.parquet(f"{folder}/manifest")
+    map_texts(ordered, write, schema).write.parquet(f"{folder}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.text import character_grams, keep_rows, read_table
+from tillroll.llm.text import character_grams, keep_rows, map_texts, read_table
 from tillroll.session import shared_root
 
 ORDERS = (4, 5, 6)
@@ -102,7 +102,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     toxic, other = F.col("toxic") + SMOOTHING, F.col("other") + SMOOTHING
     ratio = F.log(toxic / (sizes[1] + 2 * SMOOTHING)) - F.log(other / (sizes[0] + 2 * SMOOTHING))
     best = (
-        texts.mapInArrow(count, "bucket long, toxic long, other long")
+        map_texts(texts, count, "bucket long, toxic long, other long")
         .groupBy("bucket")
         .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
         .where(F.col("toxic") + F.col("other") >= MIN_TEXTS)
@@ -119,7 +119,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
             found = [_features(text.as_py() or "", table).astype("<i2").tobytes() for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(found, pa.binary())], ["toxic", "features"])
 
-    rows = texts.select(F.col("toxic").cast("int").alias("toxic"), "text").mapInArrow(select, "toxic int, features binary").collect()
+    rows = map_texts(texts.select(F.col("toxic").cast("int").alias("toxic"), "text"), select, "toxic int, features binary").collect()
     values = np.zeros((len(rows), len(buckets)))
     for value, row in zip(values, rows, strict=True):
         present = np.frombuffer(row.features, "<i2")
@@ -156,7 +156,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             scores = pa.array([scorer(text.as_py() or "") for text in batch.column("text")], pa.float64())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), scores], ["doc_id", "score"])
 
-    scored = docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(score, "doc_id long, score double")
+    scored = map_texts(docs.selectExpr("cast(doc_id as long) doc_id", "text"), score, "doc_id long, score double")
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 

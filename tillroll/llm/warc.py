@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.files import create, fresh_name, one_task_each, open_ranged
-from tillroll.llm.text import read_table
+from tillroll.llm.text import map_texts, read_table
 from tillroll.session import new_run_dir
 
 #: Smaller payloads are always stored in full.
@@ -92,7 +92,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
             size = out.tell()
         yield pa.RecordBatch.from_pydict({"name": [name], "size": [size]})
 
-    marked.mapInArrow(write, "name string, size long").write.parquet(f"{folder}/manifest")
+    map_texts(marked, write, "name string, size long").write.parquet(f"{folder}/manifest")
 
 
 def _starts_record(head: bytes) -> bool:
