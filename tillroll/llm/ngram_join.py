@@ -95,18 +95,28 @@ def _leading(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
                 done.add((size, node))
                 count = size - -(-SIMILAR_PERCENT * size // 100) + 1
                 order = np.argsort(shared.value[_counters(found)] << _TOP | found >> np.uint64(8), kind="stable")[:count]
-                for column, values in zip(columns, (_signed(found[order]), np.full(count, size), np.arange(count), np.full(count, node)), strict=True):
+                for column, values in zip(columns, (_signed(found[order]), np.full(count, size), np.full(count, node)), strict=True):
                     column.append(values)
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in columns], names)
 
-    names = ["gram", "n", "place", "node"]
-    return map_texts(docs, lead, "gram long, n long, place long, node long")
+    names = ["gram", "n", "node"]
+    return map_texts(docs, lead, "gram long, n long, node long")
 
 
-def _possible(a: str, b: str) -> str:
-    """Whether two sets that share the n-gram at these places can still be similar enough."""
-    most = f"1 + least({a}.n - {a}.place, {b}.n - {b}.place) - 1"
-    return f"{100 + SIMILAR_PERCENT} * ({most}) >= {SIMILAR_PERCENT} * ({a}.n + {b}.n)"
+def _candidates(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs of nodes (an, a, bn, b) that may be similar, from one row per leading n-gram they share.
+
+    Of the two, take the set whose leading n-grams end first in the global order. Those of them that
+    are not shared are missing in the other set altogether, which bounds the overlap.
+    """
+    rest = " , ".join(f"ceil({n} * {SIMILAR_PERCENT} / 100)" for n in ("an", "bn"))
+    return (
+        pairs.where(f"100 * least(an, bn) >= {SIMILAR_PERCENT} * greatest(an, bn)")
+        .groupBy("an", "a", "bn", "b")
+        .count()
+        .where(f"{100 + SIMILAR_PERCENT} * (count - 1 + greatest({rest})) >= {SIMILAR_PERCENT} * (an + bn)")
+        .select("an", "a", "bn", "b")
+    )
 
 
 def overlapping(one: np.ndarray, others: list[np.ndarray]) -> list[int]:
@@ -147,7 +157,7 @@ def overlapping(one: np.ndarray, others: list[np.ndarray]) -> list[int]:
     return found
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _links(docs: DataFrame, pairs: DataFrame, firsts: DataFrame) -> DataFrame:
     """Those ``(left, right)`` documents of candidate ``pairs`` of nodes that are similar."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,14 +172,18 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 kept += [rows[k] for k in overlapping(np.frombuffer(rights[rows[0]].as_buffer(), np.uint64), others)]
             yield batch.select(["left", "right"]).take(pa.array(kept, pa.int64()))
 
-    left = sets.select(F.col("n").alias("an"), F.col("node").alias("a"), F.col("doc_id").alias("left"), F.col("grams").alias("left_grams"))
-    right = sets.select(F.col("n").alias("bn"), F.col("node").alias("b"), F.col("doc_id").alias("right"), F.col("grams").alias("right_grams"))
+    pairs = _candidates(pairs).checkpoint()
+    nodes = pairs.selectExpr("an n", "a node").unionByName(pairs.selectExpr("bn n", "b node")).distinct()
+    wanted = nodes.join(firsts, ["n", "node"]).where("head is not null").select("head").distinct().checkpoint()
+    sets = _sets(docs, wanted).checkpoint()
+    left = sets.selectExpr("n an", "node a", "doc_id left", "grams left_grams")
+    right = sets.selectExpr("n bn", "node b", "doc_id right", "grams right_grams")
     rows = pairs.join(left, ["an", "a"]).join(right, ["bn", "b"]).select("left", "right", "left_grams", "right_grams")
-    return map_texts(rows, check, "left long, right long")
+    return map_texts(rows, check, "left long, right long").checkpoint()
 
 
 def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The whole sets of the ``wanted`` (n, node, doc_id)."""
+    """The whole sets of the documents whose ids are in ``wanted``."""
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,7 +194,7 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             ]
             yield pa.RecordBatch.from_arrays(columns, ["n", "node", "doc_id", "grams"])
 
-    texts = docs.join(bounded_broadcast(wanted.select("doc_id").distinct(), probe=wanted), "doc_id", "left_semi")
+    texts = docs.join(bounded_broadcast(wanted), docs["doc_id"] == wanted["head"], "left_semi")
     return map_texts(texts, load, "n long, node long, doc_id long, grams binary").dropDuplicates(["n", "node"])
 
 
@@ -201,22 +215,16 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     # The most typical text of a group is the one that shares most of its leading n-grams.
     typical = shared.groupBy("n", "node").agg((F.count("*") / (F.col("n") + 5)).alias("typical"))
-    ranked = shared.join(typical, ["n", "node"])
-    centres = ranked.groupBy("gram").agg(F.max(F.struct("typical", "n", "node", "place")).alias("c")).select("gram", "c.*")
-    centres = centres.select("gram", F.col("n").alias("bn"), F.col("node").alias("b"))
-    to_centre = shared.join(centres, "gram").where("(n, node) != (bn, b)").select(F.col("n").alias("an"), F.col("node").alias("a"), "bn", "b")
-    to_centre = to_centre.where(_sizes_fit("an", "bn")).distinct()
-
-    involved = shared.select("n", "node").distinct().join(firsts, ["n", "node"]).where("head is not null")
-    sets = _sets(docs, involved.select("n", "node", F.col("head").alias("doc_id")).checkpoint()).checkpoint()
-    links = _links(to_centre, sets).checkpoint()
-    groups = _placed(involved, links)
-    labelled = shared.join(groups, ["n", "node"])
+    centres = shared.join(typical, ["n", "node"]).groupBy("gram").agg(F.max(F.struct("typical", "n", "node")).alias("c"))
+    to_centre = shared.join(centres, "gram").selectExpr("n an", "node a", "c.n bn", "c.node b").where("(an, a) != (bn, b)")
+    links = _links(docs, to_centre, firsts)
+
+    nodes = shared.select("n", "node").distinct().join(firsts, ["n", "node"]).where("head is not null")
+    labelled = shared.join(_placed(nodes, links), ["n", "node"])
     mixed = labelled.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("gram")
     labelled = labelled.join(mixed, "gram").checkpoint()
-    apart = labelled.alias("a").join(labelled.alias("b"), "gram").where(f"a.component < b.component and {_possible('a', 'b')}")
-    apart = apart.where(_sizes_fit("a.n", "b.n")).selectExpr("a.n an", "a.node a", "b.n bn", "b.node b").distinct()
-    links = links.unionByName(_links(apart, sets)).checkpoint()
+    apart = labelled.alias("a").join(labelled.alias("b"), "gram").where("a.component < b.component")
+    links = links.unionByName(_links(docs, apart.selectExpr("a.n an", "a.node a", "b.n bn", "b.node b"), firsts))
     return documents.join(_placed(firsts, links), ["n", "node"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
     )
@@ -228,10 +236,6 @@ def _placed(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return nodes.join(components, "head", "left").select("n", "node", F.coalesce("component", "head").alias("component"))
 
 
-def _sizes_fit(a: str, b: str) -> str:
-    return f"100 * least({a}, {b}) >= {SIMILAR_PERCENT} * greatest({a}, {b})"
-
-
 def drop_similar(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each component: the one with the smallest ``doc_id``.
 
