@@ -34,8 +34,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Bytes after which the tokens that are certain by then are emitted.
 LOOKAHEAD = 4096
 #: Bounds on what one Python worker remembers; reaching one only empties that memory.
-MAX_TRANSITIONS = 1_000_000
-MAX_PIECES = 400_000
+MAX_TRANSITIONS = 300_000
+MAX_PIECES = 150_000
 MAX_PIECE_CHARS = 48
 DECODE_BLOCK = 1 << 16
 

@@ -16,7 +16,7 @@ SHINGLE_WORDS = 5
 #: Texts are hashed in blocks of about this many bytes, cut at white space.
 BLOCK_BYTES = 1 << 18
 
-BATCH_ROWS = 2_000
+BATCH_ROWS = 1_000
 BATCH_ROWS_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 _IS_SPACE = np.zeros(256, bool)
@@ -35,12 +35,18 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def map_texts(rows: DataFrame, function: Callable, schema) -> DataFrame:
     """``rows.mapInArrow(function, schema)`` in batches that stay small when texts are long.
 
-    Sets the session's batch size to 2,000 rows, unless it was set before.
+    Sets the session's batch size to 1,000 rows, unless it was set before. A worker hands memory
+    back after each task, as it is kept for the next one.
     """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
     conf = rows.sparkSession.conf
     if conf.get(BATCH_ROWS_KEY, None) is None:
         conf.set(BATCH_ROWS_KEY, str(BATCH_ROWS))
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def utf8_rows(column: pa.Array) -> Iterator[np.ndarray]:
