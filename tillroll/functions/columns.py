@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A UUID as the source stores it: 8-4-4-4-12 hexadecimal digits, either case.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+# A UUID as the source stores it: 8-4-4-4-12 hexadecimal digits, either case, and nothing after them.
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 # Payment methods the shop offers, as they read after trimming and lower-casing.
 PAYMENT_METHODS = ("cash", "debit card", "bank transfer", "e-wallet")

@@ -18,7 +18,7 @@ def drop_copies(df: DataFrame) -> DataFrame:
 def latest_versions(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
     """One row per ``key``: the first under ``order``; remaining columns break any tie.
 
-    Copies are removed first, so a key's group holds only its distinct versions.
+    Copies of a row are equal under that order, so taking the first also removes them.
     """
     rest = [F.col(c).asc_nulls_last() for c in df.columns if c != key]
-    return best_per_group(drop_copies(df), [key], [*order, *rest])
+    return best_per_group(df, [key], [*order, *rest])

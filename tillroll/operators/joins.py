@@ -13,14 +13,13 @@ BROADCAST_MAX_ROWS = 500_000
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, probe: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
 
-    The check is a count that stops after ``max_rows + 1`` rows, so it costs little even on
-    a large input. When ``df`` is a distinct or grouped form of a table, pass that table as
-    ``probe``: it has at least as many rows, and counting its scan stops early instead of
-    computing the aggregate twice. Beyond the bound the side is left to the planner: a
+    The check is a plain count, for which every partition sends one number. When ``df`` is a
+    distinct or grouped form of a table, pass that table as ``probe``: it has at least as many
+    rows, and counting a table reads little more than its file footers. Beyond the bound the side is left to the planner: a
     shuffle join, with adaptive execution splitting skewed keys.
     """
     counted = df if probe is None else probe
-    if counted.limit(max_rows + 1).count() <= max_rows:
+    if counted.count() <= max_rows:
         return F.broadcast(df)
     return df
 

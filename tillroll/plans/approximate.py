@@ -101,8 +101,13 @@ def run_approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
 def sampled_daily_sales_estimate(
     transactions: DataFrame, products: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
 ) -> DataFrame:
-    """Daily revenue estimated from a Bernoulli sample of priced rows (unbiased: sum / fraction)."""
-    sample = dated_priced_rows(transactions, products).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Daily revenue estimated from a Bernoulli sample of priced rows (unbiased: sum / fraction).
+
+    A hash of the row and the seed decides, so the sample is the same however files are split.
+    """
+    priced = dated_priced_rows(transactions, products)
+    drawn = F.pmod(F.xxhash64(F.lit(seed), *sorted(priced.columns)), F.lit(1_000_000))
+    sample = priced.where(drawn < F.lit(round(fraction * 1_000_000)))
     return sample.groupBy(F.col("created_date").alias("date")).agg(
         F.count(F.lit(1)).alias("sampled_rows"),
         (F.coalesce(F.sum("total_amount").cast("double"), F.lit(0.0)) / F.lit(fraction)).alias("est_sales"),

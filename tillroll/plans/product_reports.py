@@ -219,6 +219,67 @@ def run_store_sales_corrected(spark: SparkSession, source_dir: str) -> DataFrame
     return store_sales_corrected(*_tx_products(spark, source_dir))
 
 
+def store_day_kpis_corrected(transactions: DataFrame, products: DataFrame) -> DataFrame:
+    """Daily store KPIs with the top product by units, free of copies and restaged prices."""
+    fact = fact_price_asof(current_transactions(transactions), products).withColumnRenamed("created_date", "date")
+    per_product = fact.groupBy("store_id", "date", "product_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("total_amount").alias("sales"), F.count("total_amount").alias("priced"), F.sum("quantity").alias("units")
+    )
+    # Greatest units first (NULL lowest), then the smallest id: the least of these structs.
+    best = F.min(F.struct(F.col("units").isNull().alias("none"), (-F.col("units")).alias("fewer"), "product_id", "units"))
+    return (
+        per_product.groupBy("store_id", "date")
+        .agg(F.sum("rows").alias("transaction_count"), sum_double("sales").alias("total_sales"), F.sum("priced").alias("priced"), best.alias("top"))
+        .select(
+            "store_id",
+            "date",
+            "transaction_count",
+            "total_sales",
+            F.try_divide("total_sales", "priced").alias("avg_transaction"),
+            F.col("top.product_id").alias("top_product_id"),
+            F.col("top.units").alias("top_units"),
+        )
+    )
+
+
+def run_store_day_kpis_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
+    return store_day_kpis_corrected(*_tx_products(spark, source_dir))
+
+
+def price_change_effect(transactions: DataFrame, products: DataFrame, days: int = 7) -> DataFrame:
+    """Units sold in the ``days`` before and after every price change of a product."""
+    versions = Window.partitionBy("product_id").orderBy("valid_from", F.col("valid_to").asc_nulls_last())
+    changes = (
+        product_price_history(products)
+        .withColumn("place", F.row_number().over(versions))
+        .withColumn("old_price", F.lag("price").over(versions))
+        .where("place > 1")
+        .select(F.col("product_id").alias("_id"), F.col("valid_from").alias("changed_at"), "old_price", F.col("price").alias("new_price"), "place")
+    )
+    span = F.make_dt_interval(F.lit(days))
+    sales = current_transactions(transactions).select("product_id", "quantity", "created_at")
+    near = (F.col("product_id") == F.col("_id")) & (F.col("created_at") >= F.col("changed_at") - span) & (F.col("created_at") < F.col("changed_at") + span)
+    # Sales are summed per change before they meet the list of changes again, which keeps those without any.
+    sums = sales.join(bounded_broadcast(changes.select("_id", "changed_at", "place"), probe=products), near).groupBy("_id", "place").agg(
+        F.sum(F.when(F.col("created_at") < F.col("changed_at"), F.col("quantity"))).alias("before"),
+        F.sum(F.when(F.col("created_at") >= F.col("changed_at"), F.col("quantity"))).alias("after"),
+    )
+    found = changes.join(sums, ["_id", "place"], "left").select(
+        F.col("_id").alias("product_id"),
+        "changed_at",
+        "old_price",
+        "new_price",
+        F.coalesce("before", F.lit(0)).alias("units_before"),
+        F.coalesce("after", F.lit(0)).alias("units_after"),
+    )
+    change = F.col("units_after") / F.col("units_before") - 1
+    return found.withColumn("units_change", F.when(F.col("units_before") > 0, change))
+
+
+def run_price_change_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    return price_change_effect(*_tx_products(spark, source_dir))
+
+
 def run_transactions_drop_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every distinct transaction row once; differing rows of one id all stay."""
     return drop_copies(read_source(spark, source_dir, "retail_transactions"))
