@@ -1,7 +1,7 @@
 """Benchmark decontamination: short test items found inside long documents.
 
 Items are grouped by size. For the items of about n shingles, a document is seen as overlapping
-windows of up to 4 n shingles, so an item that the document contains makes up a fair share of one
+windows of up to 3 n shingles, so an item that the document contains makes up a fair share of one
 window and shares some of its MinHash values. Every item found that way is then checked exactly:
 it counts as contained if the document has at least 80 % of its word shingles.
 """
@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from tillroll.llm.text import SHINGLE_WORDS, keep_rows, map_texts, read_table, windows, words
 
 CONTAINED_PERCENT = 80
-#: With 48 values, an item of which exactly 80 % is present is overlooked less than once in 10,000 times.
-HASHES = 48
+#: With 24 values, an item that is present whole is overlooked less than once in 1,000 times at worst
+#: (if it is just above its size class), and as a rule less than once in a million times.
+HASHES = 24
 #: Items that one pass over the documents looks for; further items get further passes.
 ITEMS_PER_PASS = 20_000
-BLOCK_SHINGLES = 1 << 14
+BLOCK_SHINGLES = 1 << 12
 
 _RANDOM = np.random.Generator(np.random.PCG64(77))
 _SEEDS, _FACTORS = _RANDOM.integers(0, 2**63, (2, HASHES, 1), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -65,18 +66,18 @@ class ItemIndex:
         found: set[int] = set()
         if not self._tables or not len(shingles):
             return found
-        least, previous = min(self._tables), None
-        # The smallest value of every run of 2**least shingles; larger runs are made from these.
-        runs = []
-        for at in range(0, len(shingles), max(BLOCK_SHINGLES, 1 << least)):
-            block = (shingles[at : at + max(BLOCK_SHINGLES, 1 << least)] ^ _SEEDS) * _FACTORS
-            runs.append(np.minimum.reduceat(block, np.arange(0, block.shape[1], 1 << least), axis=1))
-        run, previous = np.concatenate(runs, axis=1), least
+        # A window is three runs, each half as long as the class's largest item. The smallest values
+        # of short runs come first; those of larger classes are made from them.
+        previous = max(0, min(self._tables) - 1)
+        size = max(BLOCK_SHINGLES, 1 << previous)
+        blocks = ((shingles[at : at + size] ^ _SEEDS) * _FACTORS for at in range(0, len(shingles), size))
+        run = np.concatenate([np.minimum.reduceat(x, np.arange(0, x.shape[1], 1 << previous), axis=1) for x in blocks], axis=1)
         for size, (values, owners) in self._tables.items():
-            if size > previous:
-                run = np.minimum.reduceat(run, np.arange(0, run.shape[1], 1 << (size - previous)), axis=1)
-                previous = size
-            seen = np.unique(np.minimum(run, np.roll(run, -1, axis=1)) if run.shape[1] > 1 else run)
+            half = max(0, size - 1)
+            if half > previous:
+                run = np.minimum.reduceat(run, np.arange(0, run.shape[1], 1 << (half - previous)), axis=1)
+                previous = half
+            seen = np.unique(np.minimum(run, np.minimum(np.roll(run, -1, axis=1), np.roll(run, -2, axis=1))))
             first, last = np.searchsorted(values, seen), np.searchsorted(values, seen, "right")
             for a, b in zip(first[last > first], last[last > first], strict=True):
                 found.update(owners[a:b].tolist())
