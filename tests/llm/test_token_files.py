@@ -1,6 +1,7 @@
 """Token files against direct encoding with the tokenizers library."""
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -28,6 +29,17 @@ def test_files_read_back_as_written(spark, tokenizer_dir, scratch):
         assert sorted((r.n_tokens, r.ids_crc32) for r in found if r.doc_id == doc_id) == sorted(wanted)
 
 
+def test_words_are_encoded_as_within_their_text(tokenizer_dir):
+    with open(os.path.join(tokenizer_dir, token_files.TOKENIZER_FILE), "rb") as definition:
+        encoder = token_files.WordEncoder(definition.read())
+    parts = ["The", "word", "A1", "é", "'s", "'", ",", ".", "!?", " ", "\n", "\t", "-", "7", "<|endoftext|>", "<|ENDOFTEXT|>", "İ", "Σ", "don't", "LL", "\u0301"]
+    pick = random.Random(7)
+    for _ in range(5000):
+        text = "".join(pick.choices(parts, k=pick.randint(1, 12)))
+        wanted = encoder._tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), encoder.kind).tolist() == wanted, text
+
+
 def test_empty_table(spark, tokenizer_dir, scratch):
     docs = spark.createDataFrame([], "doc_id long, text string")
     token_files.write_token_files(docs, f"{scratch}/none", os.path.join(tokenizer_dir, token_files.TOKENIZER_FILE))

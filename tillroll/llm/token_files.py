@@ -44,7 +44,13 @@ class WordEncoder(dict):
         self.kind = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, self.kind).tobytes()
+        # The tokenizer ignores case and never joins a letter or digit to a following mark, so
+        # "Word," needs no encoding of its own. Its special tokens, which hold a "|", do heed case.
+        plain = word.rstrip(".,;:!?")
+        if plain and plain[-1].isalnum() and word.isascii() and "|" not in word and plain.lower() != word:
+            ids = self[plain.lower()] + (self[word[len(plain) :]] if plain != word else b"")
+        else:
+            ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, self.kind).tobytes()
         if len(self) >= MAX_WORDS:
             self.clear()
         self[word] = ids
