@@ -44,7 +44,7 @@ def test_encodes_like_the_library_and_decodes_back(rank_lines, library):
 
 def test_small_memory_and_early_emission_change_nothing(rank_lines, library):
     bpe = byte_bpe.ByteBpe(rank_lines)
-    bpe._transducer = byte_bpe.Transducer(bpe._transducer._ranks, max_transitions=50, lookahead=40)
+    bpe._transducer = byte_bpe.Transducer(bpe._transducer._ranks, memory_bits=6, lookahead=40)
     for text in [*random_texts(300), "abcabc" * 500, "thereinafter" * 200, "=" * 1001]:
         assert bpe.encode(text).tolist() == library.encode_ordinary(text)
 
