@@ -40,6 +40,18 @@ def test_same_as_checking_every_string(spark):
     assert found == plain(rows)
 
 
+def test_passages_repeated_back_to_back_in_one_document(spark):
+    """Made-up texts in which a letter, word or line is repeated in a row and occurs nowhere else."""
+    pick = random.Random(8)
+    units = ["".join(pick.choices("abcdefghijklmnop ", k=k)) for k in (1, 2, 5, 9, 31, 32, 33, 67, 68, 69, 70, 99, 100, 101, 250)]
+    around = ["".join(pick.choices("qrstuvwxyz", k=150)) for _ in range(2 * len(units))]
+    rows = [(k, around[2 * k] + unit * (2 + 130 // len(unit)) + around[2 * k + 1]) for k, unit in enumerate(units)]
+    rows += [(100, "X" * 700), (101, "Y" * 101), (102, "Z" * 100), (103, "Orre " * 60_000)]
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == plain(rows)
+    assert found[100][1] == 699
+
+
 def test_repeated_and_missing_ids(spark):
     text = "".join(random.Random(1).choices("abcdef", k=300))
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (None, None)], "doc_id long, text string")

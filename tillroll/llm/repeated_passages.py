@@ -7,7 +7,8 @@ Comparing every suffix of a corpus with every other would mean sorting all of th
 only those that may repeat. Texts equal to an earlier one go as a whole. In the others, every
 100-byte stretch is filed under the smallest hash among its 32-byte parts; equal stretches have
 equal smallest hashes and neighbours mostly share theirs, so a text of n bytes gives about n / 35
-entries. Only places whose entry occurs twice are looked at further.
+entries. Only places whose entry occurs twice are looked at further. Neighbours that may equal each
+other, as in a word repeated over and over, are filed as two places.
 
 Their suffixes are dealt out by entry and reach each task in document order. A task keeps a family
 of suffix arrays: a new batch is sorted, scanned against the existing arrays for earlier starts, and
@@ -66,12 +67,21 @@ class SuffixIndex:
 
 
 def smallest_parts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Entry, first and last start of every run of stretches that are filed under the same entry."""
+    """Entry, first and last start of every run of stretches that are filed under the same entry.
+
+    A run that may hold the same stretch twice comes in two pieces, so its entry occurs twice. In such
+    a run some stretch begins with its smallest part, and the next one has an equal part further on.
+    """
     found = []
     for at in range(0, len(data) - MATCH_BYTES + 1, BLOCK_BYTES):
         block = data[at : at + BLOCK_BYTES + MATCH_BYTES - 1]
-        smallest = _sliding_minimum(RollingHash(block).every(PART_BYTES), MATCH_BYTES - PART_BYTES + 1)
-        starts = np.concatenate([[0], np.flatnonzero(smallest[1:] != smallest[:-1]) + 1])
+        parts = RollingHash(block).every(PART_BYTES)
+        smallest = _sliding_minimum(parts, MATCH_BYTES - PART_BYTES + 1)
+        same = smallest[1:] == smallest[:-1]
+        starts = np.concatenate([[0], np.flatnonzero(~same) + 1])
+        again = np.flatnonzero(same & (parts[: len(same)] == smallest[:-1])) + 1
+        _, cuts = np.unique(np.searchsorted(starts, again), return_index=True)
+        starts = np.sort(np.concatenate([starts, again[cuts]]))
         ends = np.concatenate([starts[1:], [len(smallest)]]) - 1
         found.append((smallest[starts].view(np.int64), starts + at, ends + at))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.empty(0, np.int64),) * 3
