@@ -20,6 +20,15 @@ def test_hidden_text_is_left_out():
     assert page_text(html) == "ae&é"
 
 
+def test_a_head_ends_where_the_page_begins():
+    head = "<head>\n<meta charset=utf-8><title>T</title><bgsound src=x><style>p{}</style><noscript><p>n</p></noscript>\n"
+    for start in ("", "</head>", "<body>", "</head><body>"):
+        assert page_text(f"<html>{head}{start}<p>Hello<p>you") == "Hello\n\nyou"
+        assert page_text(f"{head}{start}Hello <b>you</b>") == "Hello you"
+    assert page_text("<head><br>a<title>T</title></head><body>b") == "a\nb"
+    assert page_text("<head><html><title>T</title><img src=x>a") == "a"
+
+
 def test_preformatted_text_keeps_its_spaces():
     assert page_text("<pre>a  b\n   c</pre>d") == "a  b\n   c\n\nd"
 

@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm.text import map_texts, read_table
 
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID = frozenset("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("head script style template noscript iframe object audio video canvas datalist".split())
+#: Elements that may stand in a head; any other start tag there, or text, ends it.
+HEAD_PARTS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Block elements set apart by a blank line, and those that only begin a new line.
 SPACED = frozenset("blockquote dl fieldset figure form h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
 PLAIN = frozenset(
@@ -84,8 +86,11 @@ class PageText(HTMLParser):
         super().__init__(convert_charrefs=True)
         self._stack = [_Element("", False)]
         self._pre = 0
+        self._hidden = HIDDEN
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_PARTS:
+            self._leave_head()
         if tag in ENDS_PARAGRAPH:
             self._end({"p"}, {"button", "table", "td", "th", "caption", "object"})
         if tag in ENDS:
@@ -101,7 +106,7 @@ class PageText(HTMLParser):
         if tag in VOID:
             return
         attributes = dict(attrs)
-        unseen = tag in HIDDEN or "hidden" in attributes or _UNSEEN.search(attributes.get("style") or "") is not None
+        unseen = tag in self._hidden or "hidden" in attributes or _UNSEEN.search(attributes.get("style") or "") is not None
         if tag in BLOCKS and not unseen:
             top.end_line(bool(self._pre))
         self._pre += tag == "pre"
@@ -112,6 +117,8 @@ class PageText(HTMLParser):
             self._end({tag}, {"td", "th", "table"} - {tag} if tag not in ("table", "tr", "tbody", "thead", "tfoot", "body", "html") else set())
 
     def handle_data(self, data: str) -> None:
+        if data.strip(" \t\n\r\f"):
+            self._leave_head()
         if not self._stack[-1].hidden:
             self._stack[-1].text.append(data.replace(_BREAK, ""))
 
@@ -123,6 +130,12 @@ class PageText(HTMLParser):
         root.end_line(False)
         return "\n".join(("\n" if blank and k else "") + line for k, (blank, line) in enumerate(root.lines))
 
+    def _leave_head(self) -> None:
+        """End the head if it is the innermost open element. Its title may still follow, and stays hidden."""
+        if self._stack[-1].tag == "head":
+            self._close()
+            self._hidden = HIDDEN | {"title", "noframes"}
+
     def _end(self, tags: set[str], limit: set[str]) -> bool:
         """Close the innermost open element of ``tags`` and all within it, unless ``limit`` lies between."""
         for depth in range(len(self._stack) - 1, 0, -1):
