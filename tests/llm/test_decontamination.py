@@ -2,7 +2,7 @@
 
 import random
 
-from tillroll.llm.decontamination import drop_contaminated, find_items
+from tillroll.llm.decontamination import ItemIndex, drop_contaminated, find_items
 
 
 def grams(text):
@@ -37,3 +37,12 @@ def test_finds_every_item_that_a_document_contains(spark):
     assert left.columns == docs.columns
     assert sorted(str(r.doc_id) for r in left.collect()) == sorted({str(d) for d, _ in rows} - {d for d, _ in wanted})
     assert find_items(docs, benchmark.limit(0)).count() == 0 and find_items(docs.limit(0), benchmark).count() == 0
+
+
+def test_an_item_that_is_barely_contained_is_found():
+    """Made-up words around 14 of an item's 17 shingles, chosen so that samples of 24 MinHash values miss it."""
+    before = "430 876 358 862 953 437 503 275 996 390 0 239 212 445 461 189 997 543 393 0 908 715 799 465 914 498 74 206 0 0 650 135"
+    after = "758 570 675 0 841 129 251 42 840 830 334 0 1 424 583 88 909 120 470 921 879 798 543 955 511 307 913 968 387 674 235 345"
+    item = [f"i{k}" for k in range(21)]
+    text = " ".join([*(f"o{k}" for k in before.split()), *item[:18], *(f"o{k}" for k in after.split())])
+    assert ItemIndex([(1, " ".join(item))]).find(text) == [(1, 14, 17)]

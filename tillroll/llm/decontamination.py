@@ -1,9 +1,8 @@
 """Benchmark decontamination: short test items found inside long documents.
 
-Items are grouped by size. For the items of about n shingles, a document is seen as overlapping
-windows of up to 3 n shingles, so an item that the document contains makes up a fair share of one
-window and shares some of its MinHash values. Every item found that way is then checked exactly:
-it counts as contained if the document has at least 80 % of its word shingles.
+Every shingle of the items is indexed with the items that have it. A document's own shingles are
+looked up there and counted by item, so none is overlooked: an item counts as contained if the
+document has at least 80 % of its word shingles.
 """
 
 from __future__ import annotations
@@ -18,70 +17,42 @@ from pyspark.sql import functions as F
 from tillroll.llm.text import SHINGLE_WORDS, keep_rows, map_texts, read_table, windows, words
 
 CONTAINED_PERCENT = 80
-#: With 24 values, an item that is present whole is overlooked less than once in 1,000 times at worst
-#: (if it is just above its size class), and as a rule less than once in a million times.
-HASHES = 24
 #: Items that one pass over the documents looks for; further items get further passes.
 ITEMS_PER_PASS = 20_000
-BLOCK_SHINGLES = 1 << 12
-
-_RANDOM = np.random.Generator(np.random.PCG64(77))
-_SEEDS, _FACTORS = _RANDOM.integers(0, 2**63, (2, HASHES, 1), np.uint64) * np.uint64(2) + np.uint64(1)
+#: At most 2 to this power marks tell which shingles may be in an index.
+MARK_BITS = 24
 
 
 class ItemIndex:
-    """MinHash values of a bounded set of items, by size class, with the items' shingles."""
+    """All shingles of a bounded set of items, in ascending order, each with an item that has it."""
 
     def __init__(self, items: list[tuple[int | None, str | None]]):
-        self.items = []
-        by_size: dict[int, list[tuple[np.ndarray, int]]] = {}
-        for item_id, text in items:
-            shingles = np.unique(_shingles(text))
-            if len(shingles):
-                values = ((shingles ^ _SEEDS) * _FACTORS).min(axis=1)
-                by_size.setdefault(int(len(shingles) - 1).bit_length(), []).append((values, len(self.items)))
-                self.items.append((item_id, shingles))
-        self._tables = {}
-        for size, found in sorted(by_size.items()):
-            values, owners = np.concatenate([v for v, _ in found]), np.repeat([owner for _, owner in found], HASHES)
-            order = np.argsort(values, kind="stable")
-            self._tables[size] = values[order], owners[order]
+        found = [(item_id, np.unique(_shingles(text))) for item_id, text in items]
+        self.ids = [item_id for item_id, _ in found]
+        self._sizes = np.array([len(shingles) for _, shingles in found], np.int64)
+        values = np.concatenate([np.empty(0, np.uint64), *(shingles for _, shingles in found)])
+        order = np.argsort(values, kind="stable")
+        self._values, self._owners = values[order], np.repeat(np.arange(len(found), dtype=np.int32), self._sizes)[order]
+        self._shift = np.uint64(64 - min(MARK_BITS, (16 * len(values)).bit_length() + 1))
+        self._marks: np.ndarray | None = None
 
     def find(self, text: str | None) -> list[tuple[int | None, int, int]]:
         """Item id, shared shingles and shingles of every item that the text contains."""
+        if self._marks is None:
+            # Made where it is used, as it is larger than what it is made from.
+            self._marks = np.zeros(1 << (64 - int(self._shift)), bool)
+            self._marks[self._values >> self._shift] = True
         shingles = _shingles(text)
-        candidates = self._candidates(shingles)
-        if not candidates:
+        shingles = np.unique(shingles[self._marks[shingles >> self._shift]])
+        first, last = np.searchsorted(self._values, shingles), np.searchsorted(self._values, shingles, "right")
+        counts = last - first
+        if not counts.any():
             return []
-        shingles, found = np.unique(shingles), []
-        for owner in sorted(candidates):
-            item_id, wanted = self.items[owner]
-            at = np.minimum(np.searchsorted(shingles, wanted), len(shingles) - 1)
-            shared = int((shingles[at] == wanted).sum())
-            if 100 * shared >= CONTAINED_PERCENT * len(wanted):
-                found.append((item_id, shared, len(wanted)))
-        return found
-
-    def _candidates(self, shingles: np.ndarray) -> set[int]:
-        found: set[int] = set()
-        if not self._tables or not len(shingles):
-            return found
-        # A window is three runs, each half as long as the class's largest item. The smallest values
-        # of short runs come first; those of larger classes are made from them.
-        previous = max(0, min(self._tables) - 1)
-        size = max(BLOCK_SHINGLES, 1 << previous)
-        blocks = ((shingles[at : at + size] ^ _SEEDS) * _FACTORS for at in range(0, len(shingles), size))
-        run = np.concatenate([np.minimum.reduceat(x, np.arange(0, x.shape[1], 1 << previous), axis=1) for x in blocks], axis=1)
-        for size, (values, owners) in self._tables.items():
-            half = max(0, size - 1)
-            if half > previous:
-                run = np.minimum.reduceat(run, np.arange(0, run.shape[1], 1 << (half - previous)), axis=1)
-                previous = half
-            seen = np.unique(np.minimum(run, np.minimum(np.roll(run, -1, axis=1), np.roll(run, -2, axis=1))))
-            first, last = np.searchsorted(values, seen), np.searchsorted(values, seen, "right")
-            for a, b in zip(first[last > first], last[last > first], strict=True):
-                found.update(owners[a:b].tolist())
-        return found
+        places = np.arange(counts.sum()) + np.repeat(first - (np.cumsum(counts) - counts), counts)
+        owners, shared = np.unique(self._owners[places], return_counts=True)
+        sizes = self._sizes[owners]
+        contained = 100 * shared >= CONTAINED_PERCENT * sizes
+        return [(self.ids[k], n, size) for k, n, size in zip(*(x[contained].tolist() for x in (owners, shared, sizes)), strict=True)]
 
 
 def _shingles(text: str | None) -> np.ndarray:
