@@ -2,7 +2,8 @@
 
 Every shingle of the items is indexed with the items that have it. A document's own shingles are
 looked up there and counted by item, so none is overlooked: an item counts as contained if the
-document has at least 80 % of its word shingles.
+document has at least 80 % of its word shingles. Items too short for a shingle are looked for as they
+are, among the document's word sequences of their length.
 """
 
 from __future__ import annotations
@@ -24,10 +25,15 @@ MARK_BITS = 24
 
 
 class ItemIndex:
-    """All shingles of a bounded set of items, in ascending order, each with an item that has it."""
+    """All shingles of a bounded set of items, in ascending order, each with an item that has it.
 
-    def __init__(self, items: list[tuple[int | None, str | None]]):
-        found = [(item_id, np.unique(_shingles(text))) for item_id, text in items]
+    Without ``short_inside``, items shorter than a shingle are only found in texts that consist of them.
+    """
+
+    def __init__(self, items: list[tuple[int | None, str | None]], short_inside: bool = True):
+        hashes = [(item_id, _word_hashes(text)) for item_id, text in items]
+        found = [(item_id, np.unique(windows(x, SHINGLE_WORDS))) for item_id, x in hashes]
+        self._lengths = [SHINGLE_WORDS, *sorted({len(x) for _, x in hashes if short_inside and 0 < len(x) < SHINGLE_WORDS})]
         self.ids = [item_id for item_id, _ in found]
         self._sizes = np.array([len(shingles) for _, shingles in found], np.int64)
         values = np.concatenate([np.empty(0, np.uint64), *(shingles for _, shingles in found)])
@@ -42,7 +48,8 @@ class ItemIndex:
             # Made where it is used, as it is larger than what it is made from.
             self._marks = np.zeros(1 << (64 - int(self._shift)), bool)
             self._marks[self._values >> self._shift] = True
-        shingles = _shingles(text)
+        hashes = _word_hashes(text)
+        shingles = np.concatenate([windows(hashes, length) for length in self._lengths])
         shingles = np.unique(shingles[self._marks[shingles >> self._shift]])
         first, last = np.searchsorted(self._values, shingles), np.searchsorted(self._values, shingles, "right")
         counts = last - first
@@ -55,23 +62,23 @@ class ItemIndex:
         return [(self.ids[k], n, size) for k, n, size in zip(*(x[contained].tolist() for x in (owners, shared, sizes)), strict=True)]
 
 
-def _shingles(text: str | None) -> np.ndarray:
-    return windows(words(np.frombuffer((text or "").lower().encode(), np.uint8))[2], SHINGLE_WORDS)
+def _word_hashes(text: str | None) -> np.ndarray:
+    return words(np.frombuffer((text or "").lower().encode(), np.uint8))[2]
 
 
-def item_indexes(items: DataFrame, items_per_pass: int = ITEMS_PER_PASS) -> Iterator[ItemIndex]:
+def item_indexes(items: DataFrame, items_per_pass: int = ITEMS_PER_PASS, short_inside: bool = True) -> Iterator[ItemIndex]:
     """Indexes of about ``items_per_pass`` items each, which together hold all of ``items`` (item_id, text)."""
     rows = items.select("item_id", "text")
     passes = max(1, -(-rows.count() // items_per_pass))
     for part in range(passes):
-        yield ItemIndex([tuple(row) for row in rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == part).collect()])
+        yield ItemIndex([tuple(row) for row in rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == part).collect()], short_inside)
 
 
 def find_items(docs: DataFrame, items: DataFrame, items_per_pass: int = ITEMS_PER_PASS) -> DataFrame:
     """``(doc_id, item_id, n_shared, n_shingles)`` for every item that a document contains.
 
-    Shingles are five words, without regard to case; a shorter text has its whole word
-    sequence as its one shingle. Texts without words (or NULL) contain nothing and are contained
+    Shingles are five words, without regard to case; a shorter item has its whole word sequence as
+    its one shingle, and is found wherever a document has these words in a row. Texts without words (or NULL) contain nothing and are contained
     nowhere. Repeated rows of either table give repeated rows here.
     """
     found = None
@@ -90,8 +97,12 @@ def find_items(docs: DataFrame, items: DataFrame, items_per_pass: int = ITEMS_PE
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text contains an item."""
-    for index in item_indexes(items):
+    """``docs`` without the rows whose text contains an item.
+
+    An item of fewer than five words only removes texts that consist of it: so few words stand in a
+    row by chance in many documents, and one such item could empty a corpus.
+    """
+    for index in item_indexes(items, short_inside=False):
         docs = keep_rows(docs, lambda batch, index=index: [not index.find(text.as_py()) for text in batch.column("text")])
     return docs
 
