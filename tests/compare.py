@@ -13,7 +13,7 @@ SOURCE_TABLES = ("stores", "employees", "products", "customers", "retail_transac
 
 def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in (*SOURCE_TABLES, "staging_loads"):
+    for name in (*SOURCE_TABLES, "staging_loads", "events"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{name}.parquet')")
     rel = con.sql(sql)
     return list(rel.columns), rel.fetchall()

@@ -7,6 +7,7 @@ target days is inclusive at both ends, so a daily run and a backfill share one c
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -78,3 +79,46 @@ class DayRange:
 
     def __len__(self) -> int:
         return (self.last - self.first).days + 1
+
+    def __contains__(self, day: dt.date) -> bool:
+        return self.first <= day <= self.last
+
+
+@dataclass(frozen=True)
+class DaySet:
+    """Single calendar days, in ascending order; at least one. Usable wherever a ``DayRange`` is."""
+
+    members: tuple[dt.date, ...]
+
+    @staticmethod
+    def of(days: Iterable[dt.date | str]) -> "DaySet":
+        found = tuple(sorted({as_date(day) for day in days}))
+        if not found:
+            raise ValueError("no days")
+        return DaySet(found)
+
+    @property
+    def first(self) -> dt.date:
+        return self.members[0]
+
+    @property
+    def last(self) -> dt.date:
+        return self.members[-1]
+
+    def covers_time(self, ts: Column | str) -> Column:
+        """The time range from the first to the last day reaches the scan; the days in between are checked after it."""
+        ts = F.col(ts) if isinstance(ts, str) else ts
+        return DayRange(self.first, self.last).covers_time(ts) & self.covers_day(day_of(ts))
+
+    def covers_day(self, day: Column | str) -> Column:
+        day = F.col(day) if isinstance(day, str) else day
+        return day.isin(list(self.members))
+
+    def days(self) -> list[dt.date]:
+        return list(self.members)
+
+    def __len__(self) -> int:
+        return len(self.members)
+
+    def __contains__(self, day: dt.date) -> bool:
+        return day in self.members

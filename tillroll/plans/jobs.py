@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.days import DayRange, day_of
 from tillroll.plans import models, pipeline
-from tillroll.schemas import DIMENSION_SCHEMAS, FACT_SCHEMA, MART_DAY, MART_SCHEMAS, SOURCE_TABLES, STAGING_DAY
+from tillroll.plans.star import SHOP, Star
+from tillroll.schemas import FACT_SCHEMA, MART_DAY, MART_SCHEMAS, SOURCE_TABLES, STAGING_DAY
 from tillroll.session import new_run_dir
 from tillroll.sources.tables import Warehouse, read_source
 
@@ -32,9 +33,9 @@ def _warehouse(spark: SparkSession, label: str, warehouse_root: str | None) -> W
 
 def _dimension(spark: SparkSession, source_dir: str, dim_name: str, warehouse_root: str | None) -> DataFrame:
     warehouse = _warehouse(spark, dim_name, warehouse_root)
-    source_name, model = pipeline.DIMENSIONS[dim_name]
-    warehouse.replace_table(model(read_source(spark, source_dir, source_name)), dim_name)
-    return warehouse.read(dim_name, DIMENSION_SCHEMAS[dim_name])
+    dimension = SHOP.dimensions[dim_name]
+    warehouse.replace_table(dimension.build(read_source(spark, source_dir, dimension.source)), dim_name)
+    return warehouse.read(dim_name, dimension.schema)
 
 
 def build_dim_stores(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
@@ -141,11 +142,12 @@ def run_ingest_day(
     return pipeline.ingest_day(spark, sources(spark, source_dir), warehouse, logical_date)
 
 
-def source_days(tables: dict[str, DataFrame]) -> DayRange | None:
-    """From the earliest to the latest ``created_at`` day of any of the tables."""
+def source_days(tables: dict[str, DataFrame], star: Star = SHOP) -> DayRange | None:
+    """From the earliest to the latest day on which any of the tables has a row."""
     lows, highs = [], []
-    for df in tables.values():
-        lo, hi = df.agg(F.min(day_of("created_at")), F.max(day_of("created_at"))).first()
+    for name, df in tables.items():
+        day = day_of(star.sources[name].event_time)
+        lo, hi = df.agg(F.min(day), F.max(day)).first()
         if lo is not None:
             lows.append(lo)
             highs.append(hi)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 from tillroll.functions.days import DayRange
-from tillroll.schemas import SOURCE_TABLES
+from tillroll.schemas import SOURCE_TABLES, TableSpec
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -22,9 +22,9 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+def read_source(spark: SparkSession, source_dir: str, name: str, spec: TableSpec | None = None) -> DataFrame:
     """One source table, stored as ``<source_dir>/<name>.parquet``, with its declared schema."""
-    spec = SOURCE_TABLES[name]
+    spec = spec or SOURCE_TABLES[name]
     return spark.read.schema(spec.schema).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -107,7 +107,7 @@ class Warehouse:
                 day = dt.date.fromisoformat(value)
             except ValueError:
                 continue
-            if days.first <= day <= days.last:
+            if day in days:
                 by_day.setdefault(day, set()).add(path)
         return by_day
 
