@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 from tillroll.functions.days import day_of, wall_time
 from tillroll.schemas import STAGING_DAY, TRANSACTIONS, staging_schema
 from tillroll.session import new_run_dir
-from tillroll.sources.tables import read_source
+from tillroll.sources.tables import read_source, is_missing
 
 RUN_COLUMN = "run_end"
 WATERMARK_SCHEMA = StructType([StructField("watermark", TimestampNTZType())])
@@ -49,7 +49,9 @@ class WatermarkStager:
         """The last committed watermark, None before the first run."""
         try:
             return self.spark.read.schema(WATERMARK_SCHEMA).parquet(self.log_path).agg(F.max("watermark")).first()[0]
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return None
 
     def run(self, source: DataFrame, upper: dt.datetime, low: dt.datetime | None = None) -> None:

@@ -32,6 +32,11 @@ def read_sources(spark: SparkSession, source_dir: str, *names: str) -> list[Data
     return [read_source(spark, source_dir, name) for name in names]
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether reading failed because nothing is stored at that path; any other fault is a real one."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 # Ranges up to this many days list their own day folders instead of the whole table.
 SHORT_RANGE_DAYS = 62
 
@@ -59,14 +64,18 @@ class Warehouse:
         try:
             self.spark.read.schema("_probe string").parquet(self.path(name))
             return True
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return False
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         """A stored table; a table that was never written reads as empty."""
         try:
             return self.spark.read.schema(schema).parquet(self.path(name))
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return empty_frame(self.spark, schema)
 
     def ensure(self, name: str, schema: StructType, day_col: str | None = None) -> None:
@@ -85,7 +94,9 @@ class Warehouse:
     def _listed_files(self, path: str) -> list[str]:
         try:
             return self.spark.read.schema("_probe string").parquet(path).inputFiles()
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return []
 
     def stored_files_by_day(self, name: str, day_col: str, days: DayRange) -> dict[dt.date, set[str]]:
