@@ -4,8 +4,8 @@ Only phrases whose parts are all frequent can be frequent, so phrases grow word
 is the pair of two frequent phrases one word shorter that overlap: its beginning and its end. These
 units are numbered by frequency, and pairs of numbers are counted in square tiles of a table:
 tasks count a tile that is well filled with ``numpy.bincount`` and list only the occurring pairs of
-the others. The tiles of all tasks are then added up, each in one place. Frequent pairs are numbered
-anew and are the units of the next length.
+the others. The counts of all tasks are then added up, all of a tile in one place. Frequent pairs are
+numbered anew and are the units of the next length.
 
 The numbering covers the ``NUMBERED`` most frequent units, so its size is bounded. Pairs with a
 rarer unit are counted in the same way by 64-bit hashes instead of numbers. A bit map of fixed size
@@ -35,22 +35,23 @@ CONTAINED_PERCENT = 80
 #: Phrases reported per language.
 REPORTED = 2000
 
-NUMBERED = 1 << 18
+NUMBERED = 1 << 17
 #: Width of a tile, in bits of a number.
 TILE_BITS = 10
 #: A tile is counted densely once it gets one pair for this many cells.
 CELLS_PER_PAIR = 16
 #: Pairs that a task counts at once.
 PAIRS_AT_ONCE = 1 << 21
-#: Tiles of the first few stripes get pairs from all tasks; they are added up for this many tasks at a time.
+#: All other counts go into this many lists, and as many again for pairs counted by hash.
+LISTS = 1024
+#: Tiles of the first few stripes get most pairs; they are added up for this many tasks at a time.
 BUSY_STRIPES = 8
 TASKS_AT_ONCE = 64
 MAP_BITS = 26
 
 _TILE_CELLS = 1 << 2 * TILE_BITS
 _STRIPES = NUMBERED >> TILE_BITS
-#: Pairs that are counted by hash are spread over lists by this many bits of it. Lists are numbered after all tiles.
-_LIST_BITS = 12
+_BUSY = BUSY_STRIPES * BUSY_STRIPES
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PIECE_ENDS = np.arange(256, dtype=np.uint8)
@@ -143,51 +144,56 @@ class Numbering:
         return found
 
 
-def _tiles(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """``(tile, cells, counts)`` of pairs of numbers; the cells of a tile ascend."""
+def _pairs_of_numbers(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different pairs of numbers with their counts; a pair is its tile, followed by its cell in the last bits."""
     tile = (left >> TILE_BITS) * _STRIPES + (right >> TILE_BITS)
     cell = (left & (1 << TILE_BITS) - 1) << TILE_BITS | right & (1 << TILE_BITS) - 1
     filled = np.bincount(tile, minlength=1) * CELLS_PER_PAIR >= _TILE_CELLS
+    sparse = ~filled[tile]
+    found = [np.unique(tile[sparse] << 2 * TILE_BITS | cell[sparse], return_counts=True)]
     for dense in np.flatnonzero(filled):
         counts = np.bincount(cell[tile == dense])
         cells = np.flatnonzero(counts)
-        yield int(dense), cells, counts[cells]
-    sparse = ~filled[tile]
-    pairs, counts = np.unique(tile[sparse] << 2 * TILE_BITS | cell[sparse], return_counts=True)
-    yield from _split(pairs >> 2 * TILE_BITS, pairs & _TILE_CELLS - 1, counts)
+        found.append((dense << 2 * TILE_BITS | cells, counts[cells]))
+    return tuple(np.concatenate(part) for part in zip(*found, strict=True))
 
 
-def _split(tiles: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
-    """The stretches of ``columns`` that belong to one tile each; ``tiles`` is ascending."""
-    bounds = [*np.flatnonzero(np.diff(tiles, prepend=-1)), len(tiles)]
-    for start, end in zip(bounds, bounds[1:]):
-        yield int(tiles[start]), *[column[start:end] for column in columns]
+def _list_of(tile: np.ndarray) -> np.ndarray:
+    """The list in which a tile is added up. Each of the busy tiles has one of its own."""
+    row, column = tile // _STRIPES, tile % _STRIPES
+    busy = (row < BUSY_STRIPES) & (column < BUSY_STRIPES)
+    return np.where(busy, row * BUSY_STRIPES + column, _BUSY + (tile * 0x9E3779B1 >> 16) % LISTS)
 
 
 def _blocks(codes: np.ndarray, linked: np.ndarray, numbering: Numbering) -> Iterator[tuple]:
-    """``(tile, keys, counts, ends)`` of all pairs of neighbours that are ``linked`` and may be frequent.
+    """``(list, keys, counts, ends)`` of all pairs of neighbours that are ``linked`` and may be frequent.
 
-    In a tile the keys are cells. In a list they are the codes of the pairs, and ``ends`` holds the
-    codes of both units.
+    Keys are pairs of numbers, or codes of pairs that hold a unit without a number; ``ends`` then
+    holds the codes of both units.
     """
     number = numbering.find(codes)
     at = np.flatnonzero(linked[:-1] & (number[:-1] > -2) & (number[1:] > -2))
     known = (number[at] >= 0) & (number[at + 1] >= 0)
-    for tile, cells, counts in _tiles(number[at[known]], number[at[known] + 1]):
-        yield tile, cells, counts, None
+    pairs, counts = _pairs_of_numbers(number[at[known]], number[at[known] + 1])
+    for where, keys, sums in _split(_list_of(pairs >> 2 * TILE_BITS), pairs, counts):
+        yield where, keys, sums, None
     at = at[~known]
     pairs, places, counts = np.unique(joined(codes[at], codes[at + 1]), return_index=True, return_counts=True)
     ends = np.stack([codes[at[places]], codes[at[places] + 1]], axis=1)
-    lists = _STRIPES * _STRIPES + (pairs >> np.uint64(64 - _LIST_BITS)).astype(np.int64)
-    yield from _split(lists, pairs.view(np.int64), counts, ends)
+    yield from _split(_BUSY + LISTS + (pairs % np.uint64(LISTS)).astype(np.int64), pairs.view(np.int64), counts, ends)
 
 
-def _is_busy(tile: int) -> bool:
-    return tile // _STRIPES < BUSY_STRIPES and tile % _STRIPES < BUSY_STRIPES
+def _split(lists: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
+    """The rows of ``columns`` that belong to each list."""
+    order = np.argsort(lists.astype(np.int16), kind="stable")
+    lists, columns = lists[order], [column[order] for column in columns]
+    bounds = [*np.flatnonzero(np.diff(lists, prepend=-1)), len(lists)]
+    for start, end in zip(bounds, bounds[1:]):
+        yield int(lists[start]), *[column[start:end] for column in columns]
 
 
 def _count(docs: DataFrame, size: int, numbering) -> DataFrame:
-    """One row per block of every task: its tile and group of tasks, and its arrays as bytes."""
+    """One row per block of every task: its list and group of tasks, and its arrays as bytes."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, linked, held = [], [], 0
@@ -209,35 +215,35 @@ def _count(docs: DataFrame, size: int, numbering) -> DataFrame:
     def rows(codes: list[np.ndarray], linked: list[np.ndarray]) -> pa.RecordBatch:
         group = TaskContext.get().partitionId() // TASKS_AT_ONCE
         columns: list[list] = [[] for _ in names]
-        for tile, keys, counts, ends in _blocks(np.concatenate(codes), np.concatenate(linked), numbering.value):
-            keys = keys.astype(np.uint32) if ends is None else keys
-            block = (tile, group if _is_busy(tile) else 0, keys.tobytes(), counts.astype(np.uint32).tobytes(), ends if ends is None else ends.tobytes())
+        for where, keys, counts, ends in _blocks(np.concatenate(codes), np.concatenate(linked), numbering.value):
+            block = (where, group if where < _BUSY else 0, keys.tobytes(), counts.astype(np.uint32).tobytes(), ends if ends is None else ends.tobytes())
             for column, value in zip(columns, block, strict=True):
                 column.append(value)
         kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)], names)
 
-    names = ["tile", "tasks", "keys", "counts", "ends"]
-    return map_texts(docs, count, "tile int, tasks int, keys binary, counts binary, ends binary")
+    names = ["list", "tasks", "keys", "counts", "ends"]
+    return map_texts(docs, count, "list int, tasks int, keys binary, counts binary, ends binary")
 
 
 def _add_up(blocks: DataFrame, numbering, min_count: int, several: bool) -> DataFrame:
-    """``(left, right, code, n)`` of the pairs in ``blocks``, which come in order of tile and group of tasks.
+    """``(left, right, code, n)`` of the pairs in ``blocks``, which come in order of list and group of tasks.
 
     Infrequent pairs are left out, unless other groups of tasks may have counted them too.
     """
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        here, held = None, []
+        here, held, waiting = None, [], 0
         for batch in batches:
-            for tile, tasks, keys, counts, ends in zip(*[column.to_pylist() for column in batch.columns], strict=True):
-                if (tile, tasks) != here:
+            for where, tasks, keys, counts, ends in zip(*[column.to_pylist() for column in batch.columns], strict=True):
+                if (where, tasks) != here:
                     yield from finish(here, held)
-                    here, held = (tile, tasks), []
-                keys = np.frombuffer(keys, np.uint32 if ends is None else np.int64).astype(np.int64)
-                held.append((keys, np.frombuffer(counts, np.uint32).astype(np.int64), ends and np.frombuffer(ends, np.uint64).reshape(-1, 2)))
-                if len(held) > 1 and sum(len(part[0]) for part in held[1:]) > max(_TILE_CELLS, len(held[0][0])):
-                    held = [total(held)]
+                    here, held, waiting = (where, tasks), [], 0
+                keys, counts = np.frombuffer(keys, np.int64), np.frombuffer(counts, np.uint32).astype(np.int64)
+                held.append((keys, counts, ends and np.frombuffer(ends, np.uint64).reshape(-1, 2)))
+                waiting += len(keys)
+                if waiting > max(_TILE_CELLS, len(held[0][0])):
+                    held, waiting = [total(held)], 0
         yield from finish(here, held)
 
     def total(held: list[tuple]) -> tuple:
@@ -247,12 +253,12 @@ def _add_up(blocks: DataFrame, numbering, min_count: int, several: bool) -> Data
     def finish(here: tuple[int, int] | None, held: list[tuple]) -> Iterator[pa.RecordBatch]:
         if here is None:
             return
-        tile, (keys, counts, ends) = here[0], total(held)
-        kept = slice(None) if several and _is_busy(tile) else counts >= min_count
+        keys, counts, ends = total(held)
+        kept = slice(None) if several and here[0] < _BUSY else counts >= min_count
         keys, counts = keys[kept], counts[kept]
         if ends is None:
-            codes, side = numbering.value.codes, (1 << TILE_BITS) - 1
-            left = codes[(tile // _STRIPES << TILE_BITS) + (keys >> TILE_BITS)]
+            codes, tile, side = numbering.value.codes, keys >> 2 * TILE_BITS, (1 << TILE_BITS) - 1
+            left = codes[(tile // _STRIPES << TILE_BITS) + (keys >> TILE_BITS & side)]
             right = codes[(tile % _STRIPES << TILE_BITS) + (keys & side)]
         else:
             left, right = ends[kept].T
@@ -266,7 +272,7 @@ def _add_up(blocks: DataFrame, numbering, min_count: int, several: bool) -> Data
 def _longer(docs: DataFrame, size: int, units: DataFrame, min_count: int, numbered: int) -> DataFrame:
     """Frequent phrases of ``size + 1`` words, from the frequent ``units`` (lang, phrase, code, n) of ``size``."""
     numbering = docs.sparkSession.sparkContext.broadcast(Numbering(units, numbered))
-    blocks = _count(docs, size, numbering).repartition("tile", "tasks").sortWithinPartitions("tile", "tasks")
+    blocks = _count(docs, size, numbering).repartition("list", "tasks").sortWithinPartitions("list", "tasks")
     pairs = _add_up(blocks, numbering, min_count, docs.rdd.getNumPartitions() > TASKS_AT_ONCE)
     pairs = pairs.groupBy("left", "right", "code").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
     left = units.select("lang", F.col("phrase").alias("first"), F.col("code").alias("left"))
