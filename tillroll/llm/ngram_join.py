@@ -1,8 +1,10 @@
 """Documents with nearly the same word n-grams, found by an exact prefix-tree join.
 
 Two texts are linked if the Jaccard similarity of their shingle sets is at least 80 %. The n-grams
-have one global order, rare ones first. Sets that similar share an n-gram among the first fifth of
-each, so only those few n-grams are shuffled. Texts with equal sets are one node from the start.
+have one global order, rare ones first. Sets that similar share several n-grams among the first
+quarter of each, so only those few n-grams are shuffled, and most texts drop out at once. What is
+left of a set is its path in a prefix tree; texts are compared where their paths meet. Texts with
+equal sets are one node from the start.
 
 Candidate pairs are checked in prefix trees: the sets to compare with one set are stored in hash
 order, and the tree is walked once, counting what a shared beginning has in common with that set
@@ -19,10 +21,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.text import map_texts, mix, read_table, shared_keys, shingles, utf8_rows
+from tillroll.llm.text import map_texts, mix, read_table, shingles, utf8_rows
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import bounded_broadcast
 from tillroll.session import shared_root
@@ -30,6 +32,8 @@ from tillroll.session import shared_root
 SIMILAR_PERCENT = 80
 #: N-gram frequencies are estimated in this many shared counters. They only decide the order.
 COUNTER_BITS = 16
+#: One more leading n-gram for this many in the set. Similar sets must share as many leading ones more.
+SPARE = 20
 
 _TOP = np.uint64(56)
 
@@ -80,7 +84,7 @@ def _rarity(scanned: DataFrame) -> np.ndarray:
 
 
 def _leading(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """The first n-grams of every set in the global order: as many as a similar set cannot all lack."""
+    """The first n-grams of every set in the global order: a similar set has ``n / SPARE`` of them and one more."""
     shared = docs.sparkSession.sparkContext.broadcast(rarity)
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,7 +97,7 @@ def _leading(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
                 if not size or (size, node) in done:
                     continue
                 done.add((size, node))
-                count = size - -(-SIMILAR_PERCENT * size // 100) + 1
+                count = size - -(-SIMILAR_PERCENT * size // 100) + 1 + size // SPARE
                 order = np.argsort(shared.value[_counters(found)] << _TOP | found >> np.uint64(8), kind="stable")[:count]
                 for column, values in zip(columns, (_signed(found[order]), np.full(count, size), np.full(count, node)), strict=True):
                     column.append(values)
@@ -103,20 +107,69 @@ def _leading(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
     return map_texts(docs, lead, "gram long, n long, node long")
 
 
-def _candidates(pairs: DataFrame) -> DataFrame:
-    """Distinct pairs of nodes (an, a, bn, b) that may be similar, from one row per leading n-gram they share.
+def _least(n: str) -> str:
+    """SQL for the size that a set similar to one of size ``n`` has at least."""
+    return f"ceil({n} * {SIMILAR_PERCENT} / 100)"
+
+
+def _telling(leading: DataFrame) -> DataFrame:
+    """``(gram, n, node, typical, before)``: the rows of ``leading`` by which similar sets can be found.
+
+    Sets that share too few leading n-grams with all others together are similar to none. Of the
+    other sets, the most frequent leading n-grams can go: similar sets share so many that the
+    rarest one they share is always left in both. What is left of a set is its path in a prefix
+    tree that starts with the rarest n-grams; ``before`` is the n-gram before this one. ``typical``
+    is the share of the leading n-grams that other sets have too.
+    """
+    spare = f"floor({_least('n')} / {SPARE})"
+    shared = leading.repartition("gram").groupBy("gram", "n", "node").agg(F.lit(1).alias("one"))
+    shared = shared.withColumn("sets", F.count("one").over(Window.partitionBy("gram"))).where("sets > 1")
+    path = Window.partitionBy("n", "node")
+    shared = shared.select("gram", "n", "node", "sets", F.count("sets").over(path).alias("grams")).where(f"grams > {spare}")
+    path = path.orderBy("sets", "gram")
+    shared = shared.withColumn("place", F.row_number().over(path)).withColumn("before", F.lag("gram").over(path))
+    return shared.where(f"place <= grams - {spare}").selectExpr("gram", "n", "node", "grams / (n + 5) typical", "before")
+
+
+def _may_be_similar(shared: str) -> str:
+    """SQL that tells whether sets a and b, of sizes an and bn, may be similar if they share that many telling n-grams.
 
     Of the two, take the set whose leading n-grams end first in the global order. Those of them that
     are not shared are missing in the other set altogether, which bounds the overlap.
     """
-    rest = " , ".join(f"ceil({n} * {SIMILAR_PERCENT} / 100)" for n in ("an", "bn"))
-    return (
-        pairs.where(f"100 * least(an, bn) >= {SIMILAR_PERCENT} * greatest(an, bn)")
-        .groupBy("an", "a", "bn", "b")
-        .count()
-        .where(f"{100 + SIMILAR_PERCENT} * (count - 1 + greatest({rest})) >= {SIMILAR_PERCENT} * (an + bn)")
-        .select("an", "a", "bn", "b")
-    )
+    gone = ", ".join(f"floor({_least(n)} / {SPARE})" for n in ("an", "bn"))
+    rest = ", ".join(f"{_least(n)} - 1 - floor({n} / {SPARE})" for n in ("an", "bn"))
+    return f"{100 + SIMILAR_PERCENT} * ({shared} + greatest({gone}) + greatest({rest})) >= {SIMILAR_PERCENT} * (an + bn)"
+
+
+SIMILAR_SIZES = f"100 * least(an, bn) >= {SIMILAR_PERCENT} * greatest(an, bn)"
+
+
+def _near_centres(shared: DataFrame) -> DataFrame:
+    """Pairs (an, a, bn, b) of each set and the most typical sets of the groups that share an n-gram with it.
+
+    The most typical set of a group is the one that shares most of its leading n-grams.
+    """
+    centre = F.max(F.struct("typical", "n", "node")).over(Window.partitionBy("gram")).alias("c")
+    pairs = shared.select("n", "node", centre).selectExpr("n an", "node a", "c.n bn", "c.node b").where("(an, a) != (bn, b)")
+    pairs = pairs.where(SIMILAR_SIZES).groupBy("an", "a", "bn", "b").count()
+    return pairs.where(_may_be_similar("count")).select("an", "a", "bn", "b")
+
+
+def _still_apart(shared: DataFrame, placed: DataFrame) -> DataFrame:
+    """Pairs (an, a, bn, b) of sets in different components that share an n-gram.
+
+    Where two paths run together, only the first n-gram of the common stretch gives the pair.
+    """
+    labelled = shared.join(placed, ["n", "node"])
+    mixed = labelled.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("gram")
+    labelled = labelled.join(mixed, "gram").checkpoint()
+    meet = "a.component < b.component and (a.before is null or b.before is null or a.before != b.before)"
+    pairs = labelled.alias("a").join(labelled.alias("b"), "gram").where(meet)
+    pairs = pairs.selectExpr("a.n an", "a.node a", "b.n bn", "b.node b").where(SIMILAR_SIZES).distinct()
+    paths = labelled.groupBy("n", "node").agg(F.collect_list("gram").alias("grams"))
+    pairs = pairs.join(paths.toDF("an", "a", "a_grams"), ["an", "a"]).join(paths.toDF("bn", "b", "b_grams"), ["bn", "b"])
+    return pairs.where(_may_be_similar("size(array_intersect(a_grams, b_grams))")).select("an", "a", "bn", "b")
 
 
 def overlapping(one: np.ndarray, others: list[np.ndarray]) -> list[int]:
@@ -172,7 +225,7 @@ def _links(docs: DataFrame, pairs: DataFrame, firsts: DataFrame) -> DataFrame:
                 kept += [rows[k] for k in overlapping(np.frombuffer(rights[rows[0]].as_buffer(), np.uint64), others)]
             yield batch.select(["left", "right"]).take(pa.array(kept, pa.int64()))
 
-    pairs = _candidates(pairs).checkpoint()
+    pairs = pairs.checkpoint()
     nodes = pairs.selectExpr("an n", "a node").unionByName(pairs.selectExpr("bn n", "b node")).distinct()
     wanted = nodes.join(firsts, ["n", "node"]).where("head is not null").select("head").distinct().checkpoint()
     sets = _sets(docs, wanted).checkpoint()
@@ -211,20 +264,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     scanned = _scan(docs).checkpoint()
     documents = scanned.where("counter is null").select("doc_id", "n", "node")
     firsts = documents.where("n > 0").groupBy("n", "node").agg(F.min("doc_id").alias("head"))
-    shared = shared_keys(_leading(docs, _rarity(scanned)), "gram").checkpoint()
-
-    # The most typical text of a group is the one that shares most of its leading n-grams.
-    typical = shared.groupBy("n", "node").agg((F.count("*") / (F.col("n") + 5)).alias("typical"))
-    centres = shared.join(typical, ["n", "node"]).groupBy("gram").agg(F.max(F.struct("typical", "n", "node")).alias("c"))
-    to_centre = shared.join(centres, "gram").selectExpr("n an", "node a", "c.n bn", "c.node b").where("(an, a) != (bn, b)")
-    links = _links(docs, to_centre, firsts)
+    shared = _telling(_leading(docs, _rarity(scanned))).checkpoint()
 
+    links = _links(docs, _near_centres(shared), firsts)
     nodes = shared.select("n", "node").distinct().join(firsts, ["n", "node"]).where("head is not null")
-    labelled = shared.join(_placed(nodes, links), ["n", "node"])
-    mixed = labelled.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("gram")
-    labelled = labelled.join(mixed, "gram").checkpoint()
-    apart = labelled.alias("a").join(labelled.alias("b"), "gram").where("a.component < b.component")
-    links = links.unionByName(_links(docs, apart.selectExpr("a.n an", "a.node a", "b.n bn", "b.node b"), firsts))
+    links = links.unionByName(_links(docs, _still_apart(shared, _placed(nodes, links)), firsts))
     return documents.join(_placed(firsts, links), ["n", "node"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
     )
