@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 from tillroll.functions.days import day_of, wall_time
 from tillroll.schemas import STAGING_DAY, TRANSACTIONS, staging_schema
 from tillroll.session import new_run_dir
-from tillroll.sources.tables import read_source, is_missing
+from tillroll.sources.tables import is_missing, read_source
 
 RUN_COLUMN = "run_end"
 WATERMARK_SCHEMA = StructType([StructField("watermark", TimestampNTZType())])
