@@ -3,12 +3,15 @@
 import datetime as dt
 import math
 from collections import defaultdict
+from decimal import Decimal
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import SOURCE_TABLES
 from tillroll.plans import approximate, customer_reports, predictive
+from tillroll.schemas import PRODUCTS, TRANSACTIONS
 from tillroll.sources.tables import read_sources
 
 FACT_SQL = """
@@ -130,6 +133,14 @@ def test_sampled_estimate_is_reproducible_and_close(spark, data_root, duck):
     assert abs(est_total - sum(exact.values())) <= 0.15 * sum(exact.values())
 
 
+def test_equal_rows_are_sampled_one_by_one(spark, scratch):
+    sale = (None, None, "P1", None, None, 1, "Cash", dt.datetime(2025, 8, 1), dt.datetime(2025, 8, 1))
+    spark.createDataFrame([sale], TRANSACTIONS.schema).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(40_000)))).drop("copy").write.parquet(f"{scratch}/retail_transactions.parquet")
+    spark.createDataFrame([("P1", "Tea", None, Decimal("2.00"), 1, None)], PRODUCTS.schema).write.parquet(f"{scratch}/products.parquet")
+    (row,) = approximate.run_sampled_daily_sales_estimate(spark, scratch).collect()
+    assert 300 < row.sampled_rows < 500 and abs(row.est_sales - row.sampled_rows * 200) < 1e-6
+
+
 def test_forecast_beats_flat_average_on_held_out_week(spark, data_root):
     source = f"{data_root}/sf0.1"
     tx, products = read_sources(spark, source, "retail_transactions", "products")

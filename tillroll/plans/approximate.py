@@ -103,10 +103,12 @@ def sampled_daily_sales_estimate(
 ) -> DataFrame:
     """Daily revenue estimated from a Bernoulli sample of priced rows (unbiased: sum / fraction).
 
-    A hash of the row and the seed decides, so the sample is the same however files are split.
+    A hash of the seed and of where both rows are stored decides, so equal rows are drawn one by
+    one, and the sample is the same however the files are split. Both tables must be read from files.
     """
-    priced = dated_priced_rows(transactions, products)
-    drawn = F.pmod(F.xxhash64(F.lit(seed), *sorted(priced.columns)), F.lit(1_000_000))
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    priced = dated_priced_rows(transactions.withColumn("_sale", place), products.withColumn("_offer", place), ("_offer",))
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "_sale", "_offer"), F.lit(1_000_000))
     sample = priced.where(drawn < F.lit(round(fraction * 1_000_000)))
     return sample.groupBy(F.col("created_date").alias("date")).agg(
         F.count(F.lit(1)).alias("sampled_rows"),
