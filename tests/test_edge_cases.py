@@ -165,8 +165,7 @@ def test_csv_landing_keeps_awkward_values(spark, scratch):
     df = spark.createDataFrame(awkward, TRANSACTIONS.schema)
     land_csv(df, f"{scratch}/landing")
     back = read_landed_csv(spark, f"{scratch}/landing", TRANSACTIONS.schema)
-    expected = [tuple(None if v == "" else v for v in r) for r in awkward]
-    assert sorted(map(repr, (tuple(r) for r in back.collect()))) == sorted(map(repr, expected))
+    assert sorted(map(repr, (tuple(r) for r in back.collect()))) == sorted(map(repr, awkward))
 
 
 def test_csv_landing_fails_on_malformed_lines(spark, scratch):

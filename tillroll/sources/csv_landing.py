@@ -37,6 +37,9 @@ READ_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd[ HH:mm:ss[.SSSSSS]]",
     "encoding": "UTF-8",
     "enforceSchema": "true",
+    # Nothing between two commas is NULL, and "" an empty text. The reader marks NULLs by this value,
+    # which by default is the empty text itself.
+    "nullValue": "\0",
 }
 
 
