@@ -28,36 +28,58 @@ from tillroll.session import new_run_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
-#: Words that one Python worker remembers; reaching the bound only empties that memory.
+#: Words that one Python worker remembers between texts; reaching the bound only empties that memory.
 MAX_WORDS = 500_000
+#: Marks at the end of a word that are encoded apart from it.
+MARKS = ".,;:!?#$%&*()[]{}\"'+-/=@\\^_`~"
+LAST_LATIN = "\u024f"
 #: Stands for a NULL document id in the files.
 NULL_ID = -(2**63)
 READ_DOCS = 20_000
 
 
-class WordEncoder(dict):
-    """Ids of words as bytes. The tokenizer never joins text across a space or line end."""
+class WordEncoder:
+    """Ids of texts, put together from those of their words. The tokenizer never joins text across a space or line end."""
 
     def __init__(self, definition: bytes):
-        super().__init__()
         self._tokenizer = Tokenizer.from_buffer(definition)
+        self._ids: dict[str, bytes] = {}
         self.kind = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
-    def __missing__(self, word: str) -> bytes:
-        # The tokenizer ignores case and never joins a letter or digit to a following mark, so
-        # "Word," needs no encoding of its own. Its special tokens, which hold a "|", do heed case.
-        plain = word.rstrip(".,;:!?")
-        if plain and plain[-1].isalnum() and word.isascii() and "|" not in word and plain.lower() != word:
-            ids = self[plain.lower()] + (self[word[len(plain) :]] if plain != word else b"")
-        else:
-            ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, self.kind).tobytes()
-        if len(self) >= MAX_WORDS:
-            self.clear()
-        self[word] = ids
-        return ids
-
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        words = text.replace("\n", " ").split(" ")
+        if len(self._ids) >= MAX_WORDS:
+            self._ids.clear()
+        self._learn(set(words).difference(self._ids))
+        return b"".join(map(self._ids.__getitem__, words))
+
+    def _learn(self, words: set[str]) -> None:
+        # The tokenizer ignores case and never joins a letter or digit to a following mark, so
+        # "Word," needs no encoding of its own. Its special tokens, which hold a "|", do heed case,
+        # and letters beyond the Latin ones, like a dotted capital I, may turn into several characters.
+        parts = {}
+        for word in words:
+            plain = word.rstrip(MARKS)
+            if plain and plain[-1].isalnum() and "|" not in word and (plain.isascii() or max(plain) <= LAST_LATIN and "İ" not in plain):
+                parts[word] = plain.lower(), word[len(plain) :]
+            else:
+                parts[word] = word, ""
+        self._encode_together(sorted({part for pair in parts.values() for part in pair}.difference(self._ids)))
+        for word, (plain, marks) in parts.items():
+            self._ids[word] = self._ids[plain] + self._ids[marks]
+
+    def _encode_together(self, words: list[str]) -> None:
+        """Encode new words in one call, which costs a third less than one call each."""
+        if not words:
+            return
+        found = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids, size = np.array(found.ids, self.kind).tobytes(), self.kind.itemsize
+        token_starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(found))
+        word_ends = np.cumsum([len(word) + 1 for word in words])
+        first = 0
+        for word, last in zip(words, np.searchsorted(token_starts, word_ends).tolist(), strict=True):
+            self._ids[word] = ids[first * size : last * size]
+            first = last
 
 
 @lru_cache(maxsize=2)
