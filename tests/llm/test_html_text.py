@@ -50,3 +50,11 @@ def test_every_row_is_kept(spark):
     pages = spark.createDataFrame([(1, "<p>a", "x"), (1, "<p>a", "y"), (None, None, "z")], "page_id long, html string, text string")
     assert sorted(map(str, extract_text(pages).collect())) == sorted(["Row(page_id=1, text='a')"] * 2 + ["Row(page_id=None, text='')"])
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_deeply_nested_elements_take_time_in_proportion():
+    """Made-up pages; with a search of all open elements for every tag each would take minutes."""
+    depth = 200_000
+    assert page_text("<button><p>a" + "<div>" * depth + "b").split() == ["a", "b"]
+    assert page_text("<button>" + "<div>x" * depth) == "\n".join("x" * depth)
+    assert page_text("<b>x" * depth) == "x" * depth

@@ -8,6 +8,7 @@ any depth. Hidden elements are left out; all other text is kept, in page order.
 from __future__ import annotations
 
 import re
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -59,9 +60,9 @@ class _Element:
     hidden: bool
     attributes: dict[str, str | None] = field(default_factory=dict)
     #: Finished lines, each with whether a blank line goes before it.
-    lines: list[tuple[bool, str]] = field(default_factory=list)
+    lines: deque[tuple[bool, str]] = field(default_factory=deque)
     #: Text of the line in progress.
-    text: list[str] = field(default_factory=list)
+    text: deque[str] = field(default_factory=deque)
     rows: list[list[str]] = field(default_factory=list)
     items: int = 0
     blank: bool = False
@@ -69,7 +70,7 @@ class _Element:
     def end_line(self, keep_space: bool) -> None:
         if not self.text:
             return
-        text, self.text = "".join(self.text), []
+        text, self.text = "".join(self.text), deque()
         lines = text.replace(_BREAK, "\n").split("\n") if keep_space else [_SPACE.sub(" ", x).strip(" ") for x in text.split(_BREAK)]
         while lines and not lines[-1].strip():
             lines.pop()
@@ -79,12 +80,23 @@ class _Element:
                 self.blank = False
 
 
+def _joined(first: deque, then: deque) -> deque:
+    """Both in one, for which only the shorter is copied."""
+    if len(first) < len(then):
+        then.extendleft(reversed(first))
+        return then
+    first.extend(then)
+    return first
+
+
 class PageText(HTMLParser):
     """Lays out one page; feed it the page, then take ``result()``."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self._stack = [_Element("", False)]
+        #: Where in the stack the open elements of each tag are.
+        self._places: defaultdict[str, list[int]] = defaultdict(list)
         self._pre = 0
         self._hidden = HIDDEN
 
@@ -110,6 +122,7 @@ class PageText(HTMLParser):
         if tag in BLOCKS and not unseen:
             top.end_line(bool(self._pre))
         self._pre += tag == "pre"
+        self._places[tag].append(len(self._stack))
         self._stack.append(_Element(tag, top.hidden or unseen, attributes))
 
     def handle_endtag(self, tag: str) -> None:
@@ -138,18 +151,21 @@ class PageText(HTMLParser):
 
     def _end(self, tags: set[str], limit: set[str]) -> bool:
         """Close the innermost open element of ``tags`` and all within it, unless ``limit`` lies between."""
-        for depth in range(len(self._stack) - 1, 0, -1):
-            if self._stack[depth].tag in tags:
-                while len(self._stack) > depth:
-                    self._close()
-                return True
-            if self._stack[depth].tag in limit:
-                return False
-        return False
+        depth = self._innermost(tags)
+        if not depth or self._innermost(limit) > depth:
+            return False
+        while len(self._stack) > depth:
+            self._close()
+        return True
+
+    def _innermost(self, tags: set[str]) -> int:
+        """Place of the innermost open element of ``tags``; 0 if there is none."""
+        return max((self._places[tag][-1] for tag in tags if self._places.get(tag)), default=0)
 
     def _close(self) -> None:
         done, parent = self._stack.pop(), self._stack[-1]
         tag = done.tag
+        self._places[tag].pop()
         if tag in BLOCKS:
             done.end_line(bool(self._pre))
         self._pre -= tag == "pre"
@@ -172,9 +188,9 @@ class PageText(HTMLParser):
         if tag == "li":
             parent.items += 1
             mark = f"{parent.items}. " if parent.tag == "ol" else "- "
-            done.lines = [(blank and k > 0, (" " * len(mark) if k else mark) + line) for k, (blank, line) in enumerate(done.lines)]
+            done.lines = deque((blank and k > 0, (" " * len(mark) if k else mark) + line) for k, (blank, line) in enumerate(done.lines))
         elif tag in ("blockquote", "dd"):
-            done.lines = [(blank, "  " + line) for blank, line in done.lines]
+            done.lines = deque((blank, "  " + line) for blank, line in done.lines)
         self._hand_over(done, parent)
 
     def _hand_over(self, done: _Element, parent: _Element) -> None:
@@ -182,12 +198,9 @@ class PageText(HTMLParser):
             parent.end_line(bool(self._pre))
             spaced = parent.blank or (done.tag in SPACED and parent.tag != "li")
             done.lines[0] = (spaced or done.lines[0][0], done.lines[0][1])
-            if parent.lines:
-                parent.lines += done.lines
-            else:
-                parent.lines = done.lines
+            parent.lines = _joined(parent.lines, done.lines)
             parent.blank = done.blank or (done.tag in SPACED and parent.tag != "li")
-        parent.text += done.text
+        parent.text = _joined(parent.text, done.text)
 
 
 def _aligned(rows: list[list[str]]) -> list[str]:
@@ -208,7 +221,10 @@ def page_text(html: str | None) -> str:
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """``(page_id, text)`` for every row of ``pages`` (page_id, html)."""
+    """``(page_id, text)`` for every row of ``pages`` (page_id, html).
+
+    Repeated rows each give a row, other columns are left out, and a NULL page has an empty text.
+    """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
