@@ -160,7 +160,12 @@ class PageText(HTMLParser):
 
     def _innermost(self, tags: set[str]) -> int:
         """Place of the innermost open element of ``tags``; 0 if there is none."""
-        return max((self._places[tag][-1] for tag in tags if self._places.get(tag)), default=0)
+        found = 0
+        for tag in tags:
+            places = self._places.get(tag)
+            if places and places[-1] > found:
+                found = places[-1]
+        return found
 
     def _close(self) -> None:
         done, parent = self._stack.pop(), self._stack[-1]
