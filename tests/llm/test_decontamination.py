@@ -52,4 +52,5 @@ def test_items_of_a_few_words_are_found_inside_documents(spark):
     items = spark.createDataFrame([(1, "Who wrote Emma"), (2, "why"), (3, "emma who"), (4, "one two three four")], "item_id long, text string")
     docs = spark.createDataFrame([(1, "So who wrote  Emma and why not"), (2, "zero one two three four five"), (3, "Why"), (4, "one two three")], "doc_id long, text string")
     assert sorted(map(tuple, find_items(docs, items).collect())) == [(1, 1, 1, 1), (1, 2, 1, 1), (2, 4, 1, 1), (3, 2, 1, 1)]
-    assert sorted(r.doc_id for r in drop_contaminated(docs, items).collect()) == [1, 2, 4]
+    assert [r.doc_id for r in drop_contaminated(docs, items).collect()] == [4]
+    assert sorted(r.doc_id for r in drop_contaminated(docs, items, spare_short_items=True).collect()) == [1, 2, 4]

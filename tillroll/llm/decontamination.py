@@ -96,13 +96,13 @@ def find_items(docs: DataFrame, items: DataFrame, items_per_pass: int = ITEMS_PE
     return found
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text contains an item.
+def drop_contaminated(docs: DataFrame, items: DataFrame, spare_short_items: bool = False) -> DataFrame:
+    """``docs`` without the rows whose text contains an item, as ``find_items`` finds them.
 
-    An item of fewer than five words only removes texts that consist of it: so few words stand in a
-    row by chance in many documents, and one such item could empty a corpus.
+    With ``spare_short_items``, an item of fewer than five words only removes texts that consist of
+    it: so few words may stand in a row by chance in many documents.
     """
-    for index in item_indexes(items, short_inside=False):
+    for index in item_indexes(items, short_inside=not spare_short_items):
         docs = keep_rows(docs, lambda batch, index=index: [not index.find(text.as_py()) for text in batch.column("text")])
     return docs
 
