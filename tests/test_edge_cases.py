@@ -188,6 +188,16 @@ def test_restarted_run_ends_like_a_clean_run(spark, data_root, scratch, stop_aft
     assert rows_by_table["fact_transactions"][0] > 0 and rows_by_table["mart_store_sales"][0] > 0
 
 
+def test_restart_drill_prices_sales_by_all_products_staged_so_far(spark, data_root, scratch):
+    day = DayRange.of("2025-08-04")
+    sources = dict(zip(SOURCES, read_sources(spark, f"{data_root}/sf0.001", *SOURCES), strict=True))
+    known = sources["products"].where(F.col("created_at") < F.lit("2025-08-05").cast("timestamp_ntz"))
+    sold = sources["retail_transactions"].where(day.covers_time("created_at")).join(known, "product_id").count()
+    found = {r.table_name: r for r in restart_drill(spark, sources, scratch, day.first, 7).collect()}
+    assert sold > 0 and found["fact_transactions"].stored_rows == sold
+    assert all(r.matches_clean_run for r in found.values())
+
+
 def test_append_mode_stores_a_rerun_twice(spark, edge, scratch):
     sources = dict(edge)
     sources["employees"] = spark.createDataFrame([], EMPLOYEES.schema)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from tillroll.functions.days import DayRange
-from tillroll.plans import pipeline
+from tillroll.plans import jobs, pipeline
 from tillroll.schemas import DIMENSION_SCHEMAS, FACT_SCHEMA, MART_SCHEMAS, SOURCE_TABLES, STAGING_DAY, staging_schema
 from tillroll.session import new_run_dir
 from tillroll.sources.tables import Warehouse, read_source
@@ -92,10 +92,20 @@ def same_rows(a: DataFrame, b: DataFrame) -> bool:
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
+def stage_earlier_days(spark: SparkSession, sources: dict[str, DataFrame], warehouse: Warehouse, day: dt.date) -> None:
+    """Stage what the daily runs before ``day`` have staged: sales are priced by every product staged so far."""
+    known = jobs.source_days(sources)
+    if known is not None and known.first < day:
+        pipeline.ingest(spark, sources, warehouse, DayRange(known.first, day - dt.timedelta(days=1)))
+
+
 def restart_drill(
     spark: SparkSession, sources: dict[str, DataFrame], root: str, day: dt.date, stop_after_writes: int
 ) -> DataFrame:
+    """Rows that each table holds for ``day`` after a stopped and repeated run, and whether they equal those of a clean run."""
     clean = Warehouse(spark, f"{root}/clean")
+    for name in ("clean", "restarted"):
+        stage_earlier_days(spark, sources, Warehouse(spark, f"{root}/{name}"), day)
     daily_run(spark, sources, clean, day)
     interrupted = InterruptingWarehouse(spark, f"{root}/restarted", stop_after_writes)
     try:
