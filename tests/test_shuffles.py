@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.plans import quality
 from tillroll.schemas import SOURCE_TABLES
+from tillroll.sources.keyed_table import BUCKET, keep_latest, keep_stored
 from tillroll.sources.tables import empty_frame
 
 
@@ -37,3 +38,11 @@ def test_reasons_need_one_shuffle_by_transaction(spark, shuffles, tables):
     assert shuffles(found) == 1
     orphan = ["bad_uuid", "unknown_customer", "unknown_product"]
     assert sorted(r.reasons for r in found.collect()) == [["bad_uuid", "repeated_row", *orphan[1:]]] * 2 + [orphan] * 2
+
+
+@pytest.mark.parametrize("resolver", [keep_latest("transaction_id", []), keep_stored("transaction_id", [])])
+def test_merged_rows_are_shuffled_to_their_bucket_only(spark, shuffles, resolver):
+    rows = sales(spark, 9).withColumn("from_table", F.lit(False))
+    dealt = rows.union(rows).withColumn(BUCKET, F.pmod(F.xxhash64("transaction_id"), F.lit(4))).repartition(4, BUCKET)
+    settled = resolver(dealt)
+    assert settled.count() == 9 and shuffles(settled) == 1
