@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.plans import quality
+from tillroll.plans import customer_reports, quality
 from tillroll.schemas import SOURCE_TABLES
 from tillroll.sources.keyed_table import BUCKET, keep_latest, keep_stored
 from tillroll.sources.tables import empty_frame
@@ -32,6 +32,13 @@ def sales(spark, count):
     return spark.range(count).select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in spec.schema])
 
 
+def test_visits_shuffle_sales_once_and_fragments_once(spark, shuffles):
+    rows = sales(spark, 9)
+    visits = customer_reports.customer_visits(rows.union(rows))
+    assert shuffles(visits) == 2
+    assert [(r.lines, r.products) for r in visits.collect()] == [(9, 1)]
+
+
 def test_reasons_need_one_shuffle_by_transaction(spark, shuffles, tables):
     rows = sales(spark, 2)
     found = quality.transaction_reasons(tables | {"retail_transactions": rows.union(rows)})

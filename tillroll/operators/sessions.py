@@ -2,10 +2,9 @@
 
 A plain window over each key would put all of a key's events into one sorted partition, and
 one customer may hold a large share of all sales. Here events are cut into clock-hour
-buckets per key and sorted only within a bucket. Each bucket learns the time of the key's
-previous event from a small per-bucket table, finds its session starts, and summarises
-each in-bucket run as a fragment. Fragments (a handful per key and hour) are then chained
-into sessions per key. No partition holds more than one key's events of one hour, and a
+buckets per key and sorted only within a bucket, and each in-bucket run is summarised as a
+fragment. Fragments (a handful per key and hour) are then chained into sessions per key, so
+whole events are shuffled at most once. No partition holds more than one key's events of one hour, and a
 session may still run across any number of buckets.
 """
 
@@ -17,13 +16,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import with_null_safe_key
+from tillroll.operators.dedup import drop_copies
 
 BUCKET = "_bucket"
 
 
 def session_fragments(
-    events: DataFrame, keys: Sequence[str], ts: str, gap: dt.timedelta, aggregates: Sequence[Column] = ()
+    events: DataFrame, keys: Sequence[str], ts: str, gap: dt.timedelta, aggregates: Sequence[Column] = (), copies: bool = True
 ) -> DataFrame:
     """Session fragments per key, each tagged with the start of its session.
 
@@ -32,41 +31,26 @@ def session_fragments(
     events with equal ``ts`` share a session. The result has one row per in-bucket
     fragment of a session, with its session's ``session_start``, the fragment's last
     ``_fragment_end`` and ``events``, plus ``aggregates`` computed per fragment; callers
-    merge fragments per (keys, session_start).
+    merge fragments per (keys, session_start). Without ``copies``, events equal in all columns count once.
     """
-    keyed = events
-    join_keys: list[str] = []
-    for i, k in enumerate(keys):
-        keyed, parts = with_null_safe_key(keyed, k, prefix=f"_s{i}")
-        join_keys += parts
-    keyed = keyed.withColumn(BUCKET, F.date_trunc("hour", F.col(ts)))
     gap_expr = F.expr(f"INTERVAL {int(gap.total_seconds())} SECONDS")
+    rows = events.withColumn(BUCKET, F.date_trunc("hour", F.col(ts)))
+    if not copies:
+        # Copies have equal keys and times, so the shuffle that the windows need brings them together too.
+        rows = drop_copies(rows.repartition(*keys, BUCKET))
 
-    # The key's last event before each bucket: one row per (key, bucket), a lag per key.
-    per_bucket = keyed.groupBy(*join_keys, BUCKET).agg(F.max(ts).alias("_last_ts"))
-    by_bucket = Window.partitionBy(*join_keys).orderBy(BUCKET)
-    per_bucket = per_bucket.select(*join_keys, BUCKET, F.lag("_last_ts").over(by_bucket).alias("_before"))
-
-    in_bucket = Window.partitionBy(*join_keys, BUCKET).orderBy(ts)
-    rows = keyed.join(per_bucket, [*join_keys, BUCKET], "left")
-    prev = F.lag(ts).over(in_bucket)
-    new_here = prev.isNotNull() & (F.col(ts) > prev + gap_expr)
-    first_in_bucket = prev.isNull()
-    continues = first_in_bucket & F.col("_before").isNotNull() & (F.col(ts) <= F.col("_before") + gap_expr)
-    rows = rows.withColumn("_cut", (new_here | (first_in_bucket & ~continues)).cast("int"))
-    rows = rows.withColumn("_continues", continues)
+    in_bucket = Window.partitionBy(*keys, BUCKET).orderBy(ts)
+    rows = rows.withColumn("_cut", (F.col(ts) > F.lag(ts).over(in_bucket) + gap_expr).cast("int"))
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("_fragment", F.sum("_cut").over(running))
-
-    fragments = rows.groupBy(*keys, *join_keys, BUCKET, "_fragment").agg(
-        F.min(ts).alias("_from"),
-        F.max(ts).alias("_to"),
-        F.count(F.lit(1)).alias("events"),
-        F.max(F.col("_continues")).alias("_joins_previous"),
-        *aggregates,
+    rows = rows.withColumn("_fragment", F.coalesce(F.sum("_cut").over(running), F.lit(0)))
+    fragments = rows.groupBy(*keys, BUCKET, "_fragment").agg(
+        F.min(ts).alias("_from"), F.max(ts).alias("_fragment_end"), F.count(F.lit(1)).alias("events"), *aggregates
     )
-    # Chain fragments: a fragment that continues the previous one keeps its session start.
-    by_start = Window.partitionBy(*join_keys).orderBy("_from").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    opening = F.when(~F.col("_joins_previous"), F.col("_from"))
-    chained = fragments.withColumn("session_start", F.max(opening).over(by_start))
-    return chained.drop(*join_keys, BUCKET, "_fragment", "_from", "_joins_previous").withColumnRenamed("_to", "_fragment_end")
+
+    # Chain fragments: one that begins soon after the end of the one before it belongs to the same session.
+    by_start = Window.partitionBy(*keys).orderBy("_from")
+    before = F.lag("_fragment_end").over(by_start)
+    chained = fragments.withColumn("_opening", F.when(before.isNull() | (F.col("_from") > before + gap_expr), F.col("_from")))
+    until_here = by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    chained = chained.withColumn("session_start", F.max("_opening").over(until_here))
+    return chained.drop(BUCKET, "_fragment", "_from", "_opening")

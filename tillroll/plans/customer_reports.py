@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import empty_as_null, fold_text, squeeze_space, sum_double_or_zero
 from tillroll.operators.components import key_components
-from tillroll.operators.dedup import drop_copies
 from tillroll.operators.joins import bounded_broadcast
 from tillroll.operators.pricing import dated_priced_rows
 from tillroll.operators.ranking import best_per_group, count_below
@@ -336,9 +335,9 @@ def visits(transactions: DataFrame, gap: dt.timedelta = VISIT_GAP) -> DataFrame:
     (``session_fragments``), so a very busy customer is never one task; a basket is bounded
     by the catalogue.
     """
-    lines = drop_copies(transactions).where(F.col("customer_id").isNotNull() & F.col("created_at").isNotNull())
+    lines = transactions.where(F.col("customer_id").isNotNull() & F.col("created_at").isNotNull())
     fragments = session_fragments(
-        lines, ["customer_id", "store_id"], "created_at", gap, [F.collect_set("product_id").alias("_products")]
+        lines, ["customer_id", "store_id"], "created_at", gap, [F.collect_set("product_id").alias("_products")], copies=False
     )
     return fragments.groupBy("customer_id", "store_id", F.col("session_start").alias("visit_start")).agg(
         F.max("_fragment_end").alias("visit_end"),
