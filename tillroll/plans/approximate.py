@@ -7,6 +7,7 @@ shuffle volume stay fixed however many rows a group holds.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -98,16 +99,29 @@ def run_approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_top_products(*_tx_products(spark, source_dir))
 
 
+def _with_place(rows: DataFrame, name: str) -> DataFrame:
+    """Add a number that tells every row from the others, however the rows are split over tasks.
+
+    Rows read from files are told apart by where they are stored, others by their values and a count of copies.
+    """
+    try:
+        return rows.withColumn(name, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    except AnalysisException as error:
+        if not (error.getCondition() or "").startswith("UNRESOLVED_COLUMN"):
+            raise
+    copy = F.row_number().over(Window.partitionBy(*rows.columns).orderBy(F.lit(0)))
+    return rows.withColumn(name, F.xxhash64(*rows.columns, copy))
+
+
 def sampled_daily_sales_estimate(
     transactions: DataFrame, products: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
 ) -> DataFrame:
     """Daily revenue estimated from a Bernoulli sample of priced rows (unbiased: sum / fraction).
 
-    A hash of the seed and of where both rows are stored decides, so equal rows are drawn one by
-    one, and the sample is the same however the files are split. Both tables must be read from files.
+    A hash of the seed and of the places of both rows decides, so equal rows are drawn one by one,
+    and the sample is the same however the tables are split.
     """
-    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    priced = dated_priced_rows(transactions.withColumn("_sale", place), products.withColumn("_offer", place), ("_offer",))
+    priced = dated_priced_rows(_with_place(transactions, "_sale"), _with_place(products, "_offer"), ("_offer",))
     drawn = F.pmod(F.xxhash64(F.lit(seed), "_sale", "_offer"), F.lit(1_000_000))
     sample = priced.where(drawn < F.lit(round(fraction * 1_000_000)))
     return sample.groupBy(F.col("created_date").alias("date")).agg(
