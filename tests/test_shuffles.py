@@ -1,12 +1,15 @@
 """Rows are shuffled once where one shuffle serves several steps. All rows are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.plans import customer_reports, quality
+from tillroll.functions.days import DayRange
+from tillroll.plans import customer_reports, pipeline, quality
 from tillroll.schemas import SOURCE_TABLES
 from tillroll.sources.keyed_table import BUCKET, keep_latest, keep_stored
-from tillroll.sources.tables import empty_frame
+from tillroll.sources.tables import Warehouse, empty_frame
 
 
 @pytest.fixture()
@@ -53,3 +56,23 @@ def test_merged_rows_are_shuffled_to_their_bucket_only(spark, shuffles, resolver
     dealt = rows.union(rows).withColumn(BUCKET, F.pmod(F.xxhash64("transaction_id"), F.lit(4))).repartition(4, BUCKET)
     settled = resolver(dealt)
     assert settled.count() == 9 and shuffles(settled) == 1
+
+
+def test_backfill_leaves_sales_in_the_files_they_were_landed_in(spark, tables, scratch, monkeypatch):
+    rows, dealt = sales(spark, 9), []
+    next_day = rows.withColumn("created_at", F.expr("created_at + interval 1 day"))
+    product = {"product_id": "p", "price": 2, "created_at": "2025-06-01"}
+    fields = SOURCE_TABLES["products"].schema
+    products = spark.range(1).select(*[F.lit(product.get(f.name)).cast(f.dataType).alias(f.name) for f in fields])
+    hint = type(rows).hint
+    monkeypatch.setattr(type(rows), "hint", lambda df, *args: dealt.append(df.columns) or hint(df, *args))
+    found = pipeline.backfill(
+        spark, tables | {"retail_transactions": rows.union(next_day), "products": products}, Warehouse(spark, scratch), DayRange.of("2025-06-01", "2025-06-02")
+    )
+    counts = {(r.table_name, r.day.day): r.stored_rows for r in found.collect()}
+    assert {key: counts[key] for key in counts if key[0] in ("retail_transactions", "fact_transactions")} == {
+        (name, day): 9 for name in ("retail_transactions", "fact_transactions") for day in (1, 2)
+    }
+    assert dealt and not any("transaction_id" in columns for columns in dealt)
+    landed = [path.name for path in Path(scratch, "_landing/retail_transactions").rglob("part-*")]
+    assert landed and all(name.endswith(".csv.gz") for name in landed)

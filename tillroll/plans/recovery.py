@@ -60,11 +60,11 @@ class InterruptingWarehouse(Warehouse):
             raise RunInterrupted(name)
         super().replace_table(df, name)
 
-    def replace_days(self, df: DataFrame, name: str, day_col: str, days: DayRange | None) -> None:
+    def replace_days(self, df: DataFrame, name: str, day_col: str, days: DayRange | None, by_day: bool = False) -> None:
         if not self._may_write():
-            super().replace_days(self._torn(df), name, day_col, days)
+            super().replace_days(self._torn(df), name, day_col, days, by_day)
             raise RunInterrupted(name)
-        super().replace_days(df, name, day_col, days)
+        super().replace_days(df, name, day_col, days, by_day)
 
 
 def daily_run(spark: SparkSession, sources: dict[str, DataFrame], warehouse: Warehouse, day: dt.date) -> None:

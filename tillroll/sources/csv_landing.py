@@ -43,9 +43,9 @@ READ_OPTIONS = {
 }
 
 
-def land_csv(df: DataFrame, path: str, partition_col: str | None = None) -> None:
-    """Write ``df`` as header CSV under ``path``, replacing the days (or folder) it covers."""
-    writer = df.write.mode("overwrite").options(**WRITE_OPTIONS)
+def land_csv(df: DataFrame, path: str, partition_col: str | None = None, compress: bool = False) -> None:
+    """Write ``df`` as header CSV (gzipped with ``compress``) under ``path``, replacing the days (or folder) it covers."""
+    writer = df.write.mode("overwrite").options(**WRITE_OPTIONS, compression="gzip" if compress else "none")
     if partition_col:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_col)
     writer.csv(path)
