@@ -32,6 +32,7 @@ EVENTS = TableSpec(
     ),
     key="event_id",
     event_time="ts",
+    bulk=True,
 )
 USERS = StructType([StructField("user_id", LongType()), StructField("first_seen", DateType())])
 ACTIVITY = StructType(
