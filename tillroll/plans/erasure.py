@@ -80,10 +80,10 @@ def stage_everything(tables: Mapping[str, DataFrame], warehouse: Warehouse, star
     """Land and stage all rows of the source tables, those without a day included."""
     for name, spec in star.sources.items():
         path = f"{pipeline.landing_root(warehouse)}/{name}"
-        land_csv(tables[name].select(*spec.columns).withColumn(STAGING_DAY, day_of(spec.event_time)), path, STAGING_DAY)
+        land_csv(tables[name].select(*spec.columns).withColumn(STAGING_DAY, day_of(spec.event_time)), path, STAGING_DAY, spec.bulk)
         warehouse.ensure(staging_name(name), staging_schema(spec), STAGING_DAY)
         if not tables[name].isEmpty():
-            warehouse.replace_days(read_landed_csv(warehouse.spark, path, staging_schema(spec)), staging_name(name), STAGING_DAY, None)
+            warehouse.replace_days(read_landed_csv(warehouse.spark, path, staging_schema(spec)), staging_name(name), STAGING_DAY, None, by_day=spec.bulk)
 
 
 def erased_counts(warehouse: Warehouse, customer_ids: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def run_erasure(spark: SparkSession, source_dir: str, domain: str = ERASED_DOMAI
     warehouse = Warehouse(spark, warehouse_root or new_run_dir(spark, "erasure"))
     tables = jobs.sources(spark, source_dir)
     stage_everything(tables, warehouse)
-    pipeline.transform(spark, pipeline.read_staged(warehouse), warehouse)
+    pipeline.transform(spark, pipeline.read_staged(warehouse), warehouse, by_day=True)
     ids = tables["customers"].where(F.lower(F.trim("email")).endswith(domain)).select("customer_id").distinct()
     erase_customers(warehouse, ids)
     return erased_counts(warehouse, ids)
