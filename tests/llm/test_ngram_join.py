@@ -3,6 +3,7 @@
 import random
 import re
 
+from tillroll.llm import ngram_join
 from tillroll.llm.ngram_join import drop_similar, similar_documents
 
 
@@ -65,3 +66,27 @@ def test_repeated_and_missing_ids(spark):
     found = sorted(((r.doc_id, r.n_shingles, r.component_id) for r in similar_documents(docs).collect()), key=str)
     assert found == sorted([(4, 5, 2), (4, 5, 2), (None, 5, 2), (None, 1, None), (2, 6, 2), (9, 0, 9)], key=str)
     assert similar_documents(docs.limit(0)).count() == 0
+
+
+def test_texts_just_outside_a_large_family_are_not_paired_with_it(spark, monkeypatch):
+    """Made-up copies of one text: 130 with one or two words changed, and 120 with four, which link to none."""
+    words, rows = [f"w{k}" for k in range(150)], []
+    pick = random.Random(5)
+    for doc_id in range(250):
+        copy = list(words)
+        for place in pick.sample(range(5, 145, 6), pick.choice([1, 2]) if doc_id < 130 else 4):
+            copy[place] = f"new{doc_id}x{place}"
+        rows.append((doc_id, " ".join(copy)))
+    counts, still_apart = [], ngram_join._still_apart
+
+    def counted(*args):
+        pairs = still_apart(*args).checkpoint()
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(ngram_join, "_still_apart", counted)
+    # Count the pairs as they are formed, not only those that are left after comparing their leading n-grams.
+    monkeypatch.setattr(ngram_join, "_may_be_similar", lambda shared: "true")
+    found = {r.doc_id: r.component_id for r in similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == plain_components(plain_sets(rows)) == {k: 0 if k < 130 else k for k in range(250)}
+    assert counts[0] < 5 * len(rows)  # more than 22,000 if all that share an n-gram are paired

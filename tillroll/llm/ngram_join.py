@@ -12,7 +12,9 @@ for all its members together and leaving out subtrees that can no longer reach t
 
 A family of n similar texts has about n * n links. Its members are first compared with the most
 typical text of each candidate group only; afterwards just those pairs are left to check that the
-links found so far do not already connect. The components are the same as with all links.
+links found so far do not already connect. Large groups are joined through a second typical text
+before that, and texts a little too different from such a family are told by what their whole sets
+share with others, without pairing them with its members. The components are the same as with all links.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ SIMILAR_PERCENT = 80
 COUNTER_BITS = 16
 #: One more leading n-gram for this many in the set. Similar sets must share as many leading ones more.
 SPARE = 20
+#: Sets that share an n-gram with more sets than this are only paired if their whole contents allow a link.
+CROWD = 100
 
 _TOP = np.uint64(56)
 
@@ -156,18 +160,76 @@ def _near_centres(shared: DataFrame) -> DataFrame:
     return pairs.where(_may_be_similar("count")).select("an", "a", "bn", "b")
 
 
-def _still_apart(shared: DataFrame, placed: DataFrame) -> DataFrame:
-    """Pairs (an, a, bn, b) of sets in different components that share an n-gram.
+def _mixed(labelled: DataFrame) -> DataFrame:
+    """The rows whose n-gram is in sets of different components, with the number of its ``sets`` and their sizes."""
+    groups = labelled.groupBy("gram").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.count("n").alias("sets"), F.min("n").alias("least_n"), F.max("n").alias("most_n"),
+    )
+    return labelled.join(groups.where("low < high").drop("low", "high"), "gram")
+
+
+def _whole_sets(docs: DataFrame, nodes: DataFrame, firsts: DataFrame) -> DataFrame:
+    """``(gram, n, node)`` for every n-gram of the sets in ``nodes``."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams = pa.array(np.frombuffer(b"".join(batch.column("grams").to_pylist()), np.int64))
+            sizes = batch.column("n").to_numpy()
+            repeated = [pa.array(np.repeat(batch.column(name).to_numpy(), sizes)) for name in ("n", "node")]
+            yield pa.RecordBatch.from_arrays([grams, *repeated], ["gram", "n", "node"])
+
+    wanted = nodes.join(firsts, ["n", "node"]).select("head").distinct().checkpoint()
+    return map_texts(_sets(docs, wanted).select("n", "node", "grams"), spread, "gram long, n long, node long").checkpoint()
+
+
+def _with_reach(labelled: DataFrame, whole: DataFrame) -> DataFrame:
+    """``labelled`` with ``reach``: the most that the set can share with a set of that n-gram in another component.
+
+    That is the whole set or, in a ``crowded`` n-gram, what it has in common with all of them together.
+    """
+    crowd = labelled.where("crowded").select("n", "node", "component").distinct()
+    sets = whole.join(crowd, ["n", "node"]).checkpoint()
+    ends = sets.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    common = bounded_broadcast(ends.where("low < high").select("gram").checkpoint())
+    reach = sets.join(common, "gram").groupBy("n", "node").agg(F.count("gram").alias("reach"))
+    known = labelled.join(reach, ["n", "node"], "left")
+    return known.withColumn("reach", F.expr("if(crowded, coalesce(reach, 0), n)")).checkpoint()
+
+
+def _with_partners(labelled: DataFrame, whole: DataFrame) -> DataFrame:
+    """The rows of ``labelled`` whose n-gram may lead to a similar set in another component, with their ``reach``.
+
+    In a large family most sets that have no link to it lack the reach for one, so they are not paired
+    with its members. Without them the reach of others shrinks, too, so they are looked at again.
+    """
+    for _ in range(2):
+        # Of the sizes in the group, the one nearest to what can be shared allows most.
+        known = _with_reach(_mixed(labelled), whole).withColumn("other_n", F.expr("least(greatest(reach, least_n), most_n)"))
+        labelled = known.where(_allows_link("least(reach, other_n)", "n", "other_n")).select(*labelled.columns)
+    return _with_reach(_mixed(labelled), whole)
+
+
+def _allows_link(shared: str, an: str, bn: str) -> str:
+    """SQL that tells whether sets of sizes ``an`` and ``bn`` with ``shared`` n-grams in common are similar."""
+    return f"{100 + SIMILAR_PERCENT} * {shared} >= {SIMILAR_PERCENT} * ({an} + {bn})"
+
+
+def _meeting(labelled: DataFrame) -> DataFrame:
+    """Pairs (an, a, bn, b) of sets in different components that meet in an n-gram and have the reach for a link.
 
     Where two paths run together, only the first n-gram of the common stretch gives the pair.
     """
-    labelled = shared.join(placed, ["n", "node"])
-    mixed = labelled.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("gram")
-    labelled = labelled.join(mixed, "gram").checkpoint()
     meet = "a.component < b.component and (a.before is null or b.before is null or a.before != b.before)"
     pairs = labelled.alias("a").join(labelled.alias("b"), "gram").where(meet)
-    pairs = pairs.selectExpr("a.n an", "a.node a", "b.n bn", "b.node b").where(SIMILAR_SIZES).distinct()
-    paths = labelled.groupBy("n", "node").agg(F.collect_list("gram").alias("grams"))
+    pairs = pairs.where(_allows_link("least(a.reach, b.reach)", "a.n", "b.n"))
+    return pairs.selectExpr("a.n an", "a.node a", "b.n bn", "b.node b")
+
+
+def _still_apart(shared: DataFrame, labelled: DataFrame, whole: DataFrame) -> DataFrame:
+    """Pairs (an, a, bn, b) of sets in different components that may be similar."""
+    pairs = _meeting(_with_partners(labelled, whole)).distinct()
+    paths = shared.groupBy("n", "node").agg(F.collect_list("gram").alias("grams"))
     pairs = pairs.join(paths.toDF("an", "a", "a_grams"), ["an", "a"]).join(paths.toDF("bn", "b", "b_grams"), ["bn", "b"])
     return pairs.where(_may_be_similar("size(array_intersect(a_grams, b_grams))")).select("an", "a", "bn", "b")
 
@@ -268,7 +330,14 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     links = _links(docs, _near_centres(shared), firsts)
     nodes = shared.select("n", "node").distinct().join(firsts, ["n", "node"]).where("head is not null")
-    links = links.unionByName(_links(docs, _still_apart(shared, _placed(nodes, links)), firsts))
+    labelled = _mixed(shared.join(_placed(nodes, links), ["n", "node"])).withColumn("crowded", F.col("sets") > CROWD)
+    labelled = labelled.select("gram", "n", "node", "before", "component", "crowded").checkpoint()
+    crowded = labelled.where("crowded")
+    whole = _whole_sets(docs, crowded.select("n", "node").distinct(), firsts)
+    fullest = _with_reach(crowded, whole).withColumn("typical", F.col("reach") / F.col("n"))
+    links = links.unionByName(_links(docs, _near_centres(fullest), firsts))
+    labelled = labelled.drop("component").join(_placed(nodes, links), ["n", "node"])
+    links = links.unionByName(_links(docs, _still_apart(shared, labelled, whole), firsts))
     return documents.join(_placed(firsts, links), ["n", "node"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
     )
